@@ -20,6 +20,10 @@ from tillsight.operators.lines import window_condition, with_line_values
 from tillsight.sources.sinks import read_back, replace_partitions
 from tillsight.streaming.line_store import LineStore, path_exists
 
+RECEIPTS_SCHEMA = "customer_id bigint, transaction_id bigint, batch bigint"
+DAILY_SCHEMA = ("day date, branch int, net_sales double, receipts bigint, customers bigint, lines bigint, "
+                "month date")
+
 
 def scoring_lines(lines: DataFrame, rules: ScoreRules, start=None, end=None) -> DataFrame:
     """Sale and refund lines with a date (inside the window if one is given), with signed value."""
@@ -48,7 +52,7 @@ class DailyBranchSales:
         replace_partitions(daily, self.path, ["month"])
 
     def read(self) -> DataFrame:
-        return (read_back(self.spark, self.path)
+        return (read_back(self.spark, self.path, DAILY_SCHEMA)
                 .select(F.col("day").cast("date").alias("day"), "branch", "net_sales", "receipts", "customers", "lines"))
 
 
@@ -76,11 +80,11 @@ class CustomerActivity:
                          .select("customer_id", "transaction_id").distinct())
         rpath = self._receipts_path()
         if path_exists(self.spark, rpath):
-            seen = read_back(self.spark, rpath).where(F.col("batch") < batch_id)
+            seen = read_back(self.spark, rpath, RECEIPTS_SCHEMA).where(F.col("batch") < batch_id)
             receipts = receipts.join(seen.select("customer_id", "transaction_id"),
                                      ["customer_id", "transaction_id"], "left_anti")
         replace_partitions(receipts.withColumn("batch", F.lit(batch_id).cast("bigint")), rpath, ["batch"])
-        fresh = (read_back(self.spark, rpath).where(F.col("batch") == batch_id)
+        fresh = (read_back(self.spark, rpath, RECEIPTS_SCHEMA).where(F.col("batch") == batch_id)
                  .groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_receipts")))
         delta = delta.join(fresh, "customer_id", "full")
         prev_path = self._snapshot_path(batch_id - 1)

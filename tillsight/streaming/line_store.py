@@ -73,8 +73,12 @@ class LineStore:
             store = store.where(cond)
         return store
 
+    def read_or_empty(self) -> DataFrame:
+        store = self.read()
+        return store if store is not None else self.spark.createDataFrame([], STORE_SCHEMA)
+
     def upto(self, batch_id: int) -> DataFrame:
-        return self.read().where(F.col("batch") <= batch_id)
+        return self.read_or_empty().where(F.col("batch") <= batch_id)
 
     def ingest(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the lines of ``batch`` not seen before; return them (read back from the store)."""
@@ -88,7 +92,7 @@ class LineStore:
             firsts = firsts.join(prior.select(*LINE_IDENTITY), keys, "left_anti")
         new = firsts.withColumn("batch", F.lit(batch_id).cast("bigint"))
         replace_partitions(new.select(*[f.name for f in STORE_SCHEMA.fields]), self.path, ["month", "batch"])
-        return self.read().where(F.col("batch") == batch_id)
+        return self.read_or_empty().where(F.col("batch") == batch_id)
 
 
 def run_stream(spark: SparkSession, source_dir: str, out_dir: str, handlers, file_glob: str = "*.parquet",

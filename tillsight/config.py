@@ -61,7 +61,7 @@ class RunParams:
     k: int = 5
     seed: int = 42
     max_iter: int = 300
-    n_init: int = 3
+    n_init: int = 10
 
     def resolved(self) -> "RunParams":
         """Pin ``as_of`` to the current second when it was left open."""

@@ -1,19 +1,26 @@
 """K-Means segments on standardised recency, frequency, spend and tenure.
 
 The features are median-filled, z-scored with the population deviation and
-clustered with MLlib's K-Means.  Clusters are then ranked by their centres --
-recency ascending, then frequency, spend and tenure descending -- and named in
-that order.  Everything that touches customer rows is a DataFrame job; only the
-at most ``k`` centres ever reach the driver.
+clustered into ``k`` groups by Euclidean K-Means:
+
+* seeding: greedy k-means++ restarts on a bounded uniform sample of the points
+  (at most ``SAMPLE_POINTS``), keeping the centres with the lowest sample cost;
+* refinement: Lloyd's iterations over all points as DataFrame jobs -- assign
+  each point to its nearest centre, average per cluster -- until the
+  assignment stops changing, so every centre is the mean of its members and
+  every point sits at its nearest centre.
+
+Clusters are then ranked by their centres -- recency ascending, then
+frequency, spend and tenure descending -- and named in that order.  Only the
+sample and at most ``k`` centres ever reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import RunParams, ScoreRules
@@ -21,10 +28,8 @@ from tillsight.operators.joins import with_one_row
 from tillsight.operators.metrics import FEATURES, impute_median_features
 
 Z_FEATURES = tuple(f"z_{c}" for c in FEATURES)
-# Points per partition when fitting; fixes the partition count by data size so
-# that a fit is repeatable for the same input.
-POINTS_PER_PARTITION = 200_000
-MAX_FIT_PARTITIONS = 1024
+# Upper bound of the sample the seeding restarts run on.
+SAMPLE_POINTS = 20_000
 
 
 def standardize_features(features: DataFrame) -> DataFrame:
@@ -50,38 +55,102 @@ def check_clusterable(metrics: DataFrame, k: int) -> int:
     return row["n"]
 
 
-def _fit_partitions(n: int) -> int:
-    return max(1, min(MAX_FIT_PARTITIONS, math.ceil(n / POINTS_PER_PARTITION)))
+def _sq_dists(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    return ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
+
+
+def _kmeanspp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ seeding: each step keeps the best of 2 + log(k) D^2-weighted draws."""
+    trials = 2 + int(math.log(k))
+    centres = [x[rng.integers(len(x))]]
+    closest = _sq_dists(x, np.array(centres)).min(1)
+    for _ in range(1, k):
+        total = closest.sum()
+        if total <= 0:
+            break
+        cand = rng.choice(len(x), size=trials, p=closest / total)
+        cand_d = np.minimum(closest[None, :], _sq_dists(x, x[cand]).T)
+        best = int(np.argmin(cand_d.sum(1)))
+        centres.append(x[cand[best]])
+        closest = cand_d[best]
+    return np.array(centres)
+
+
+def _lloyd(x: np.ndarray, c: np.ndarray, max_iter: int) -> tuple[np.ndarray, float]:
+    a = None
+    for _ in range(max_iter):
+        new_a = _sq_dists(x, c).argmin(1)
+        if a is not None and np.array_equal(new_a, a):
+            break
+        a = new_a
+        c = np.array([x[a == j].mean(0) if np.any(a == j) else c[j] for j in range(len(c))])
+    d = _sq_dists(x, c)
+    return c, float(d.min(1).sum())
+
+
+def seed_centres(sample: np.ndarray, params: RunParams) -> np.ndarray:
+    """Best of ``n_init`` k-means++ + Lloyd restarts on the sample, by sample cost."""
+    rng = np.random.default_rng(params.seed)
+    best, best_cost = None, math.inf
+    for _ in range(max(1, params.n_init)):
+        c, cost = _lloyd(sample, _kmeanspp(sample, params.k, rng), params.max_iter)
+        if cost < best_cost:
+            best, best_cost = c, cost
+    return np.unique(best, axis=0) if len(np.unique(best, axis=0)) < len(best) else best
+
+
+def _nearest(centres: np.ndarray) -> tuple[Column, Column]:
+    """(cluster index, squared distance) of the nearest centre; ties go to the lower index."""
+    d = [sum((F.col(z) - F.lit(float(c[i]))) ** 2 for i, z in enumerate(Z_FEATURES)) for c in centres]
+    best = F.least(*d) if len(d) > 1 else d[0]
+    idx = F.lit(len(d) - 1)
+    for j in range(len(d) - 2, -1, -1):
+        idx = F.when(d[j] == best, F.lit(j)).otherwise(idx)
+    return idx.cast("int"), best
+
+
+def lloyd_on_spark(points: DataFrame, centres: np.ndarray, max_iter: int):
+    """Lloyd's iterations over all points; stops when the assignment no longer changes.
+
+    Each iteration is one job: a narrow map to the nearest centre and a partial
+    aggregation to at most ``k`` rows.  A per-cluster
+    signature (size and XOR of id hashes) detects an unchanged assignment
+    without joining iterations.
+    """
+    previous = None
+    for _ in range(max_iter):
+        idx, _ = _nearest(centres)
+        rows = (points.withColumn("cluster", idx)
+                      .groupBy("cluster")
+                      .agg(F.count(F.lit(1)).alias("n"),
+                           F.bit_xor(F.xxhash64("customer_id")).alias("sig"),
+                           *[F.avg(z).alias(z) for z in Z_FEATURES])
+                      .collect())
+        signature = sorted((r["cluster"], r["n"], r["sig"]) for r in rows)
+        if signature == previous:
+            break
+        previous = signature
+        updated = centres.copy()
+        for r in rows:
+            updated[r["cluster"]] = [r[z] for z in Z_FEATURES]
+        centres = updated
+    return centres
 
 
 def fit_kmeans(standardized: DataFrame, n: int, params: RunParams):
-    """Fit K-Means ``n_init`` times and keep the lowest-cost model.
-
-    The points are hash-partitioned on ``customer_id`` into a count fixed by
-    ``n`` and sorted within partitions, because MLlib's result depends on the
-    partition layout.  ``tol = 0`` runs Lloyd's iterations until no centre moves,
-    so each final centre is the mean of its members.
-    """
-    points = (standardized.repartition(_fit_partitions(n), "customer_id")
-                          .sortWithinPartitions("customer_id"))
-    vectors = VectorAssembler(inputCols=list(Z_FEATURES), outputCol="features").transform(points)
-    vectors = vectors.select("customer_id", "features").persist()
+    """Seed on a bounded sample, refine on all points; returns (assignment, centres)."""
+    points = standardized.select("customer_id", *Z_FEATURES).persist()
     try:
-        best, best_cost = None, math.inf
-        for i in range(max(1, params.n_init)):
-            model = KMeans(k=params.k, seed=params.seed + i, maxIter=params.max_iter, tol=0.0,
-                           featuresCol="features", predictionCol="cluster").fit(vectors)
-            cost = model.summary.trainingCost
-            if cost < best_cost:
-                best, best_cost = model, cost
-        assigned = best.transform(vectors).select("customer_id", F.col("cluster").cast("int").alias("cluster"))
-        # Materialise the assignment so the cached points can be released.
-        assigned = assigned.persist()
+        fraction = min(1.0, SAMPLE_POINTS / max(n, 1))
+        sampled = points if fraction >= 1.0 else points.sample(fraction=fraction, seed=params.seed)
+        sample = np.array([[r[z] for z in Z_FEATURES] for r in sampled.orderBy("customer_id").collect()])
+        centres = lloyd_on_spark(points, seed_centres(sample, params), params.max_iter)
+        idx, _ = _nearest(centres)
+        assigned = points.select("customer_id", idx.alias("cluster")).persist()
         assigned.count()
     finally:
-        vectors.unpersist()
-    centers = [[float(v) for v in c] for c in best.clusterCenters()]
-    return assigned, centers
+        points.unpersist()
+    return assigned, [[float(v) for v in c] for c in centres]
 
 
 def centers_frame(spark: SparkSession, centers) -> DataFrame:

@@ -9,13 +9,6 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Stamp layouts accepted for creation and change times:
-# 'yyyy-MM-dd HH:mm:ss', 'yyyy-MM-ddTHH:mm:ss', 'yyyy-MM-dd' and
-# 'yyyy-MM-dd HH:mm:ss.SSS'.  A 'T' separator is only valid without a fraction.
-STAMP_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:(?: |T(?=\d{2}:\d{2}:\d{2}$))(\d{2}):(\d{2}):(\d{2})(\.\d{3})?)?$"
-)
 # Birth dates: 'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss'.
 ISO_DOB_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
 # Birth dates written 'a/b/yyyy': month first, day first only when a > 12.
@@ -42,33 +35,36 @@ def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column)
     return F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
 
 
+# Each accepted stamp layout: a strict shape check and the datetime pattern that reads it.
+STAMP_LAYOUTS = (
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$", "yyyy-MM-dd HH:mm:ss.SSS"),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
+    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
+)
+
+
 def parse_stamp(col: Column) -> Column:
     """Parse creation/change text into ``timestamp_ntz``; anything else is NULL.
 
-    Each value is matched on its own, so layouts may mix within a column.
+    Each value is matched on its own, so layouts may mix within a column.  The
+    shape check makes the layouts exact; the parse rejects impossible dates.
+    The session time zone is UTC, so the cast keeps the wall-clock time.
     """
-    matched = col.rlike(STAMP_PATTERN)
-    frac = _group(col, STAMP_PATTERN, 7)
-    secs = (_int_group(col, STAMP_PATTERN, 6, 0).cast("decimal(16,6)")
-            + F.when(frac != "", F.concat(F.lit("0"), frac).cast("decimal(16,6)"))
-               .otherwise(F.lit(0).cast("decimal(16,6)")))
-    ts = _make_ts(
-        _int_group(col, STAMP_PATTERN, 1),
-        _int_group(col, STAMP_PATTERN, 2),
-        _int_group(col, STAMP_PATTERN, 3),
-        _int_group(col, STAMP_PATTERN, 4, 0),
-        _int_group(col, STAMP_PATTERN, 5, 0),
-        secs,
-    )
-    return F.when(matched, ts)
+    expr = None
+    for shape, pattern in STAMP_LAYOUTS:
+        parsed = F.try_to_timestamp(col, F.lit(pattern))
+        expr = F.when(col.rlike(shape), parsed) if expr is None else expr.when(col.rlike(shape), parsed)
+    return expr.cast("timestamp_ntz")
 
 
 def stamp_layout(col: Column) -> Column:
-    """Name of the stamp layout a text value is written in, or NULL."""
-    return (F.when(col.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"), F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
-             .when(col.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.lit("yyyy-MM-dd HH:mm:ss"))
-             .when(col.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), F.lit("yyyy-MM-ddTHH:mm:ss"))
-             .when(col.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.lit("yyyy-MM-dd")))
+    """Datetime pattern of the stamp layout a text value is written in, or NULL."""
+    expr = None
+    for shape, pattern in STAMP_LAYOUTS:
+        expr = (F.when(col.rlike(shape), F.lit(pattern)) if expr is None
+                else expr.when(col.rlike(shape), F.lit(pattern)))
+    return expr
 
 
 def parse_dob(col: Column) -> Column:

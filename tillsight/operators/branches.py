@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import branch_key
-from tillsight.operators.joins import bounded_broadcast
 
 
 def branch_lookup(branches: DataFrame) -> DataFrame:
@@ -17,10 +16,14 @@ def branch_lookup(branches: DataFrame) -> DataFrame:
 
 
 def attach_branch_name(customers: DataFrame, lookup: DataFrame | None) -> DataFrame:
-    """Add the name of each customer's registered branch, matched as text."""
+    """Add the name of each customer's registered branch, matched as text.
+
+    ``lookup`` should come through ``bounded_broadcast`` so the small side is
+    broadcast only after its size was checked.
+    """
     if lookup is None:
         return customers.withColumn("branch_name", F.lit(None).cast("string"))
-    return customers.join(bounded_broadcast(lookup), "branch_no", "left")
+    return customers.join(lookup, "branch_no", "left")
 
 
 def branch_line_counts(receipts: DataFrame) -> DataFrame:
@@ -53,8 +56,8 @@ def backfill_branch_name(attached: DataFrame, home: DataFrame, lookup: DataFrame
     if lookup is None:
         return attached.withColumn("branch_source", F.lit(None).cast("string"))
     home_named = (home.select("customer_id", branch_key(F.col("branch")).alias("home_no"))
-                      .join(bounded_broadcast(lookup.withColumnRenamed("branch_no", "home_no")
-                                                    .withColumnRenamed("branch_name", "home_name")),
+                      .join(lookup.withColumnRenamed("branch_no", "home_no")
+                                  .withColumnRenamed("branch_name", "home_name"),
                             "home_no", "left")
                       .select("customer_id", "home_name"))
     joined = attached.join(home_named, "customer_id", "left")

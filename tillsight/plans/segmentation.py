@@ -24,6 +24,7 @@ from tillsight.operators.branches import (attach_branch_name, backfill_branch_na
                                           branch_lookup, home_branch)
 from tillsight.operators.clustering import KMeansRun
 from tillsight.operators.customers import customer_profiles
+from tillsight.operators.joins import bounded_broadcast
 from tillsight.operators.lines import clean_trx_lines, receipt_summary
 from tillsight.operators.metrics import rfm_metrics
 from tillsight.operators.reports import segment_counts
@@ -51,7 +52,12 @@ class Stages:
         return rfm_metrics(self.receipts, self.profiles, self.params.as_of)
 
     def lookup(self) -> DataFrame | None:
-        return None if self.inputs.branches is None else branch_lookup(self.inputs.branches)
+        """The branch lookup, size-checked once and then broadcast wherever it is joined."""
+        if self.inputs.branches is None:
+            return None
+        if not hasattr(self, "_lookup"):
+            self._lookup = bounded_broadcast(branch_lookup(self.inputs.branches))
+        return self._lookup
 
 
 def stages(inputs: Inputs, params: RunParams, validate: bool = True) -> Stages:

@@ -54,11 +54,12 @@ def _missing_columns(df: DataFrame, name: str) -> list[str]:
 
 
 def validate_inputs(inputs: Inputs) -> Inputs:
-    """Fail early on unusable inputs and drop empty optional tables.
+    """Fail early on unusable inputs.
 
     ``states`` and ``trx_lines`` must exist, carry their required columns and
-    hold at least one row.  An optional table that is empty counts as absent.
-    The emptiness probes read at most one row each.
+    hold at least one row (each probe reads at most one row).  Optional tables
+    are only checked for their columns: an empty one gives the same result as
+    an absent one, so it needs no probe.
     """
     for name in ("states", "trx_lines"):
         df = getattr(inputs, name)
@@ -76,7 +77,5 @@ def validate_inputs(inputs: Inputs) -> Inputs:
             missing = _missing_columns(df, name)
             if missing:
                 raise ValueError(f"'{name}' lacks required columns {missing}")
-            if df.isEmpty():
-                df = None
         optional[name] = df
     return Inputs(states=inputs.states, trx_lines=inputs.trx_lines, **optional)

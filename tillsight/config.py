@@ -47,7 +47,7 @@ class ScoreRules:
 class RunParams:
     """Parameters of one segmentation run.
 
-    ``as_of`` is the reference instant for recency, tenure and age.  ``start``
+    ``as_of`` is the measurement instant for recency, tenure and age.  ``start``
     and ``end`` bound the analysis window of till lines; both are inclusive
     instants, a date-only bound means midnight, and ``None`` means no bound.
     """

@@ -1,4 +1,4 @@
-"""Rule segmentation repeated for several reference times in one pass.
+"""Rule segmentation repeated for several measurement times in one pass.
 
 Monthly snapshots and half-year comparisons run the same segmentation with
 different ``as_of`` and windows.  Instead of one job per run, each dated

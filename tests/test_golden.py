@@ -138,3 +138,13 @@ def test_clustering_needs_five_customers(spark, scratch):
                  loyalty=i.loyalty, branches=i.branches, first_names=i.first_names)
     with pytest.raises(ValueError):
         segment_customers(spark, few, PARAMS, scratch, with_clusters=True)
+
+
+def test_missing_required_column_fails_before_writing(spark, scratch):
+    import os
+    i = golden_inputs(spark)
+    broken = Inputs(states=i.states.drop("createdAt"), trx_lines=i.trx_lines, loyalty=i.loyalty)
+    out = os.path.join(scratch, "out")
+    with pytest.raises(ValueError, match="createdAt"):
+        segment_customers(spark, broken, PARAMS, out, with_clusters=False)
+    assert not os.path.exists(out)

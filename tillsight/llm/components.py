@@ -1,0 +1,46 @@
+"""Connected components of a link table, as DataFrame jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillsight.llm.workspace import Workspace
+
+
+def connected_components(links: DataFrame, work: Workspace, name: str = "components") -> DataFrame:
+    """``(id, component)`` for every end of the links ``(a, b)``; a component is named by its smallest id.
+
+    Union-find by rounds: every root hooks onto its smallest neighbour, hooks
+    are followed to their end, and the links are redrawn between the roots
+    left.  Each round leaves at most half of the roots that still have links,
+    so the number of rounds grows with the logarithm of a component's size.
+    Every join reads written tables, which lets Spark split a root with many
+    links over tasks.
+    """
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    live = work.keep(both.filter("a != b").distinct(), f"{name}-links-0")
+    found = live.groupBy(F.col("a").alias("id")).agg(F.min("a").alias("root"))
+    found = work.keep(found, f"{name}-roots-0")
+    turn = 0
+    while not live.isEmpty():
+        turn += 1
+        hooks = live.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low")) \
+                    .select("id", F.least("id", "low").alias("root"))
+        hooks = work.keep(hooks, f"{name}-hooks-{turn}-0")
+        jump = 0
+        while True:
+            jump += 1
+            ends = hooks.select(F.col("id").alias("root"), F.col("root").alias("next"))
+            followed = hooks.join(ends, "root").select("id", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved"))
+            followed = work.keep(followed, f"{name}-hooks-{turn}-{jump}")
+            hooks = followed.select("id", "root")
+            if followed.filter("moved").isEmpty():
+                break
+        found = work.keep(found.join(hooks.select(F.col("id").alias("root"), F.col("root").alias("to")), "root", "left")
+                          .select("id", F.coalesce("to", "root").alias("root")), f"{name}-roots-{turn}")
+        to_a = hooks.select(F.col("id").alias("a"), F.col("root").alias("root_a"))
+        to_b = hooks.select(F.col("id").alias("b"), F.col("root").alias("root_b"))
+        live = work.keep(live.join(to_a, "a").join(to_b, "b").filter("root_a != root_b")
+                         .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(), f"{name}-links-{turn}")
+    return found.select("id", F.col("root").alias("component"))

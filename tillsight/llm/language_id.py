@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.words import LOWER, text_chunks
+from tillsight.operators.joins import bounded_broadcast
 
 TRAINING_TEXTS = 2_000
 LANDMARKS = 400
@@ -69,21 +70,22 @@ def presence_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield first + i, presence(data[part[0]:part[-1]], part - part[0])
 
 
-def _normalised(rows: np.ndarray) -> np.ndarray:
+def _unpack(bits: np.ndarray) -> np.ndarray:
+    rows = np.unpackbits(bits, axis=1).astype(np.float32)
     return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
 
 
-def fit_languages(rows: np.ndarray, languages: np.ndarray) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on Nyström landmarks."""
+def fit_languages(bits: np.ndarray, languages: np.ndarray) -> LanguageModel:
+    """One-versus-rest kernel ridge regression on Nyström landmarks; ``bits`` holds packed presence rows."""
     names = sorted(set(languages))
-    rows = _normalised(rows)
-    landmarks = rows[np.linspace(0, len(rows) - 1, min(LANDMARKS, len(rows))).astype(int)]
-    kernel, among = rows @ landmarks.T, landmarks @ landmarks.T
+    landmarks = _unpack(bits[np.linspace(0, len(bits) - 1, min(LANDMARKS, len(bits))).astype(int)])
+    kernel = np.vstack([_unpack(bits[i:i + _ROWS]) @ landmarks.T for i in range(0, len(bits), _ROWS)]).astype(np.float64)
+    among = landmarks @ landmarks.T
     targets = np.where(languages[:, None] == np.array(names)[None, :], 1.0, -1.0)
     offset = targets.mean(0)
-    system = kernel.T @ kernel + RIDGE * len(rows) * (among + 1e-3 * np.eye(len(among)))
-    dual = np.linalg.solve(system.astype(np.float64), kernel.T.astype(np.float64) @ (targets - offset))
-    return LanguageModel(names, (landmarks.T @ dual).astype(np.float32), offset)
+    system = kernel.T @ kernel + RIDGE * len(bits) * (among + 1e-3 * np.eye(len(among)))
+    dual = np.linalg.solve(system, kernel.T @ (targets - offset))
+    return LanguageModel(names, landmarks.T @ dual.astype(np.float32), offset)
 
 
 def train_languages(docs: DataFrame, usable: Column) -> LanguageModel | None:
@@ -92,7 +94,7 @@ def train_languages(docs: DataFrame, usable: Column) -> LanguageModel | None:
     totals = known.groupBy("lang").count()
     share = F.lit(TRAINING_TEXTS) / F.greatest(F.col("languages"), F.lit(1)) / F.col("count")
     shares = totals.crossJoin(totals.agg(F.count("*").alias("languages"))).select("lang", share.alias("share"))
-    chosen = known.join(shares, "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    chosen = known.join(bounded_broadcast(shares), "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,8 +107,7 @@ def train_languages(docs: DataFrame, usable: Column) -> LanguageModel | None:
         return None
     # Landmarks are taken at even steps of this order, so every language has its share.
     sample = sample.sort_values(["lang", "bits"])
-    rows = np.unpackbits(np.frombuffer(b"".join(sample.bits), np.uint8).reshape(len(sample), -1), axis=1).astype(np.float32)
-    return fit_languages(rows, sample.lang.to_numpy())
+    return fit_languages(np.frombuffer(b"".join(sample.bits), np.uint8).reshape(len(sample), -1), sample.lang.to_numpy())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -70,9 +70,6 @@ class RunParams:
         now = dt.datetime.now().replace(microsecond=0)
         return replace(self, as_of=now)
 
-    def with_window(self, start, end, as_of=None) -> "RunParams":
-        return replace(self, start=start, end=end, as_of=as_of if as_of is not None else self.as_of)
-
 
 def parse_bound(value) -> dt.datetime | None:
     """Turn a window bound into an instant; empty text means no bound."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Line values are summed as decimals with six places.  A double sum depends on
 # the order rows meet in, so a total that sits on a score threshold could land
 # on either side between runs; the decimal sum is exact and order-free.
-MONEY_DECIMAL = "decimal(18,6)"
+MONEY_DECIMAL = "decimal(28,6)"
 
 
 def line_value(sale_value: Column, qty: Column, trx_type: Column, refund_type: str = "Refund") -> Column:
@@ -24,12 +24,6 @@ def money(col: Column) -> Column:
     return col.cast(MONEY_DECIMAL)
 
 
-def exact_sum(col: Column, empty_as_zero: bool = True) -> Column:
-    """Order-independent sum of a double money column, returned as a double."""
-    total = F.sum(money(col)).cast("double")
-    return F.coalesce(total, F.lit(0.0)) if empty_as_zero else total
-
-
 def sum_decimals(col: Column, empty_as_zero: bool = True) -> Column:
     """Sum of an already-decimal money column, returned as a double."""
     total = F.sum(col).cast("double")

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import branch_key
+from tillsight.operators.joins import bounded_broadcast
+
+# Parts that a customer's lines are spread over in a shuffled join.
+LINE_PARTS = 16
 
 
 def branch_lookup(branches: DataFrame) -> DataFrame:
@@ -41,9 +45,16 @@ def home_branch(counts: DataFrame) -> DataFrame:
 
 
 def unresolved_branch_lines(clean: DataFrame, attached: DataFrame) -> DataFrame:
-    """Cleaned lines of customers whose registered branch has no name."""
-    unresolved = attached.where(F.col("branch_name").isNull()).select("customer_id")
-    return clean.where(F.col("customer_id").isNotNull()).join(unresolved, "customer_id", "left_semi")
+    """Cleaned lines of customers whose registered branch has no name.
+
+    The lines stay where they are while these customers are few enough to
+    broadcast.  Otherwise each customer's lines spread over ``LINE_PARTS`` parts
+    by receipt, so a house account does not meet in one task.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LINE_PARTS - 1)))
+    unresolved = attached.where(F.col("branch_name").isNull()).select("customer_id", parts.alias("part"))
+    lines = clean.where(F.col("customer_id").isNotNull()).withColumn("part", F.pmod(F.hash("transaction_id"), F.lit(LINE_PARTS)))
+    return lines.join(bounded_broadcast(unresolved), ["customer_id", "part"], "left_semi").select(clean.columns)
 
 
 def backfill_branch_name(attached: DataFrame, home: DataFrame, lookup: DataFrame | None) -> DataFrame:

@@ -1,49 +1,38 @@
 """K-Means segments on standardised recency, frequency, spend and tenure.
 
 The features are median-filled, z-scored with the population deviation and
-clustered into ``k`` groups by Euclidean K-Means:
-
-* seeding: greedy k-means++ restarts on a bounded uniform sample of the points
-  (at most ``SAMPLE_POINTS``), keeping the centres with the lowest sample cost;
-* refinement: Lloyd's iterations over all points as DataFrame jobs -- assign
-  each point to its nearest centre, average per cluster -- until the
-  assignment stops changing, so every centre is the mean of its members and
-  every point sits at its nearest centre.
-
-Clusters are then ranked by their centres -- recency ascending, then
-frequency, spend and tenure descending -- and named in that order.  Only the
-sample and at most ``k`` centres ever reach the driver.
+clustered into ``k`` groups by Euclidean K-Means over all customers.  Clusters
+are then ranked by their centres -- recency ascending, then frequency, spend
+and tenure descending -- and named in that order.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import RunParams, ScoreRules
 from tillsight.operators.joins import with_one_row
+from tillsight.operators.kmeans import fit_centres
 from tillsight.operators.metrics import FEATURES, impute_median_features
+from tillsight.sources.sinks import write_and_read
 
 Z_FEATURES = tuple(f"z_{c}" for c in FEATURES)
-# Upper bound of the sample the seeding restarts run on.
-SAMPLE_POINTS = 20_000
 
 
 def standardize_features(features: DataFrame) -> DataFrame:
     """z = (x - mean) / population sd per feature; a constant feature becomes 0."""
     stats = features.agg(*[F.avg(c).alias(f"mean_{c}") for c in FEATURES],
-                         *[F.stddev_pop(c).alias(f"sd_{c}") for c in FEATURES])
+                         *[F.stddev_pop(c).alias(f"sd_{c}") for c in FEATURES],
+                         *[(F.min(c) == F.max(c)).alias(f"constant_{c}") for c in FEATURES])
     out = with_one_row(features, stats)
-    z = [F.when(F.col(f"sd_{c}") > 0, (F.col(c) - F.col(f"mean_{c}")) / F.col(f"sd_{c}"))
-          .otherwise(F.lit(0.0)).alias(f"z_{c}") for c in FEATURES]
+    z = [F.when(F.col(f"constant_{c}"), F.lit(0.0))
+          .otherwise((F.col(c) - F.col(f"mean_{c}")) / F.col(f"sd_{c}")).alias(f"z_{c}") for c in FEATURES]
     return out.select("customer_id", *z)
 
 
-def check_clusterable(metrics: DataFrame, k: int) -> int:
-    """Return the customer count, or fail when K-Means cannot run.
+def check_clusterable(metrics: DataFrame, k: int) -> None:
+    """Fail when K-Means cannot run.
 
     There must be at least ``k`` customers and at least one known tenure.
     """
@@ -52,105 +41,16 @@ def check_clusterable(metrics: DataFrame, k: int) -> int:
         raise ValueError(f"K-Means needs at least {k} customers, got {row['n']}")
     if row["known"] == 0:
         raise ValueError("K-Means needs at least one customer with a known tenure")
-    return row["n"]
-
-
-def _sq_dists(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    return ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1)
-
-
-def _kmeanspp(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding: each step keeps the best of 2 + log(k) D^2-weighted draws."""
-    trials = 2 + int(math.log(k))
-    centres = [x[rng.integers(len(x))]]
-    closest = _sq_dists(x, np.array(centres)).min(1)
-    for _ in range(1, k):
-        total = closest.sum()
-        if total <= 0:
-            break
-        cand = rng.choice(len(x), size=trials, p=closest / total)
-        cand_d = np.minimum(closest[None, :], _sq_dists(x, x[cand]).T)
-        best = int(np.argmin(cand_d.sum(1)))
-        centres.append(x[cand[best]])
-        closest = cand_d[best]
-    return np.array(centres)
-
-
-def _lloyd(x: np.ndarray, c: np.ndarray, max_iter: int) -> tuple[np.ndarray, float]:
-    a = None
-    for _ in range(max_iter):
-        new_a = _sq_dists(x, c).argmin(1)
-        if a is not None and np.array_equal(new_a, a):
-            break
-        a = new_a
-        c = np.array([x[a == j].mean(0) if np.any(a == j) else c[j] for j in range(len(c))])
-    d = _sq_dists(x, c)
-    return c, float(d.min(1).sum())
-
-
-def seed_centres(sample: np.ndarray, params: RunParams) -> np.ndarray:
-    """Best of ``n_init`` k-means++ + Lloyd restarts on the sample, by sample cost."""
-    rng = np.random.default_rng(params.seed)
-    best, best_cost = None, math.inf
-    for _ in range(max(1, params.n_init)):
-        c, cost = _lloyd(sample, _kmeanspp(sample, params.k, rng), params.max_iter)
-        if cost < best_cost:
-            best, best_cost = c, cost
-    return np.unique(best, axis=0) if len(np.unique(best, axis=0)) < len(best) else best
-
-
-def _nearest(centres: np.ndarray) -> tuple[Column, Column]:
-    """(cluster index, squared distance) of the nearest centre; ties go to the lower index."""
-    d = [sum((F.col(z) - F.lit(float(c[i]))) ** 2 for i, z in enumerate(Z_FEATURES)) for c in centres]
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """Index of the nearest centre; ties go to the lower index."""
+    d = [sum((F.col(z) - F.lit(c[i])) ** 2 for i, z in enumerate(Z_FEATURES)) for c in centres]
     best = F.least(*d) if len(d) > 1 else d[0]
     idx = F.lit(len(d) - 1)
     for j in range(len(d) - 2, -1, -1):
         idx = F.when(d[j] == best, F.lit(j)).otherwise(idx)
-    return idx.cast("int"), best
-
-
-def lloyd_on_spark(points: DataFrame, centres: np.ndarray, max_iter: int):
-    """Lloyd's iterations over all points; stops when the assignment no longer changes.
-
-    Each iteration is one job: a narrow map to the nearest centre and a partial
-    aggregation to at most ``k`` rows.  A per-cluster
-    signature (size and XOR of id hashes) detects an unchanged assignment
-    without joining iterations.
-    """
-    previous = None
-    for _ in range(max_iter):
-        idx, _ = _nearest(centres)
-        rows = (points.withColumn("cluster", idx)
-                      .groupBy("cluster")
-                      .agg(F.count(F.lit(1)).alias("n"),
-                           F.bit_xor(F.xxhash64("customer_id")).alias("sig"),
-                           *[F.avg(z).alias(z) for z in Z_FEATURES])
-                      .collect())
-        signature = sorted((r["cluster"], r["n"], r["sig"]) for r in rows)
-        if signature == previous:
-            break
-        previous = signature
-        updated = centres.copy()
-        for r in rows:
-            updated[r["cluster"]] = [r[z] for z in Z_FEATURES]
-        centres = updated
-    return centres
-
-
-def fit_kmeans(standardized: DataFrame, n: int, params: RunParams):
-    """Seed on a bounded sample, refine on all points; returns (assignment, centres)."""
-    points = standardized.select("customer_id", *Z_FEATURES).persist()
-    try:
-        fraction = min(1.0, SAMPLE_POINTS / max(n, 1))
-        sampled = points if fraction >= 1.0 else points.sample(fraction=fraction, seed=params.seed)
-        sample = np.array([[r[z] for z in Z_FEATURES] for r in sampled.orderBy("customer_id").collect()])
-        centres = lloyd_on_spark(points, seed_centres(sample, params), params.max_iter)
-        idx, _ = _nearest(centres)
-        assigned = points.select("customer_id", idx.alias("cluster")).persist()
-        assigned.count()
-    finally:
-        points.unpersist()
-    return assigned, [[float(v) for v in c] for c in centres]
+    return idx.cast("int")
 
 
 def centers_frame(spark: SparkSession, centers) -> DataFrame:
@@ -192,16 +92,16 @@ def label_customers(assigned: DataFrame, ranked: DataFrame) -> DataFrame:
 
 
 class KMeansRun:
-    """One clustering run over customer metrics: features, fit, labels and centres."""
+    """One clustering run over customer metrics; its tables are written below ``work_dir``."""
 
-    def __init__(self, spark: SparkSession, metrics: DataFrame, params: RunParams):
+    def __init__(self, spark: SparkSession, metrics: DataFrame, params: RunParams, work_dir: str):
         self.params = params
-        n = check_clusterable(metrics, params.k)
-        self.features = impute_median_features(metrics).persist()
-        self.standardized = standardize_features(self.features).persist()
-        self.assigned, self.centers = fit_kmeans(self.standardized, n, params)
-        self.means = cluster_means(self.assigned, self.features).persist()
-        self.ranked = rank_clusters(self.means, params.rules).persist()
+        check_clusterable(metrics, params.k)
+        self.features = write_and_read(spark, impute_median_features(metrics), f"{work_dir}/features")
+        self.standardized = write_and_read(spark, standardize_features(self.features), f"{work_dir}/standardized")
+        self.centers = fit_centres(self.standardized, Z_FEATURES, params.k, params.seed, params.n_init, params.max_iter).tolist()
+        self.assigned = write_and_read(spark, self.standardized.select("customer_id", _nearest(self.centers).alias("cluster")), f"{work_dir}/assigned")
+        self.ranked = write_and_read(spark, rank_clusters(cluster_means(self.assigned, self.features), params.rules), f"{work_dir}/ranked")
         self.centers_df = centers_frame(spark, self.centers)
 
     def clusters(self) -> DataFrame:
@@ -220,10 +120,6 @@ class KMeansRun:
         """The fitted centres in standardised units, with their labels where non-empty."""
         return self.centers_df.join(self.ranked.select("cluster", "cluster_segment", "size"), "cluster", "left")
 
-    def release(self) -> None:
-        for df in (self.features, self.standardized, self.assigned, self.means, self.ranked):
-            df.unpersist()
-
 
 def stand_in_segments(metrics: DataFrame, rules: ScoreRules = ScoreRules(), groups: int = 5) -> DataFrame:
     """Label a fixed stand-in assignment (customer_id mod ``groups``) by ranking its centres."""

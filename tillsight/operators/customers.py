@@ -19,10 +19,6 @@ from tillsight.functions.text import first_token, normalize_branch_text, title_c
 from tillsight.operators.joins import bounded_broadcast
 
 MASTER_COLUMNS = ("customer_id", "name", "dob", "brand", "createdAt", "updatedAt", "email", "phone")
-PROFILE_COLUMNS = ("customer_id", "source", "name", "email", "phone", "branch_no",
-                   "predicted_gender", "age", "created_at", "loyalty_days")
-
-
 def _epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", ts_literal(dt.datetime(1970, 1, 1)), ts)
 
@@ -205,21 +201,22 @@ def customer_directory(states: DataFrame, loyalty: DataFrame | None, rules: Scor
 def first_row_customer_dedup(states: DataFrame, loyalty: DataFrame | None) -> DataFrame:
     """Keep the first row per customer in input order, master rows before loyalty rows.
 
-    Input order is the scan order: a sequence number is taken right after each
-    scan, before any shuffle, and the row with the smallest (source, sequence)
-    wins.  Loyalty rows carry only id and stamps; their other columns are NULL.
+    Input order is the order of file names, then of rows within a file, however
+    Spark packs files into tasks; both tables must come straight from files.
+    Loyalty rows carry only id and stamps; their other columns are NULL.
     """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
     master = states.select(
         "customer_id", F.col("name"), _optional(states, "dob").alias("dob"),
         branch_text_column(states).alias("branch_no"),
         F.col("createdAt"), _optional(states, "updatedAt").alias("updatedAt"),
-        F.lit(0).alias("__src"), F.monotonically_increasing_id().alias("__seq"))
+        F.lit(0).alias("__src"), place.alias("__seq"))
     rows = master
     if loyalty is not None:
         enrolled = loyalty.select(
             F.col("account_no").alias("customer_id"), F.col("createdAt"),
             _optional(loyalty, "updatedAt").alias("updatedAt"),
-            F.lit(1).alias("__src"), F.monotonically_increasing_id().alias("__seq"))
+            F.lit(1).alias("__src"), place.alias("__seq"))
         rows = master.unionByName(enrolled, allowMissingColumns=True)
     value_cols = ["name", "dob", "branch_no", "createdAt", "updatedAt"]
     picked = (rows.groupBy("customer_id")

@@ -43,23 +43,22 @@ def rfm_metrics(receipts: DataFrame, profiles: DataFrame, as_of: dt.datetime) ->
                         .select(*METRIC_COLUMNS))
 
 
-def median_row(df: DataFrame, columns) -> DataFrame:
-    """Exact medians of ``columns`` as a one-row DataFrame (columns ``median_<c>``).
+def fill_with_medians(df: DataFrame, columns) -> DataFrame:
+    """Replace NULLs in ``columns`` by each column's exact median over ``df``.
 
-    Spark's ``median`` keeps a value-to-count map per partial aggregate; for day
-    counts and receipt counts that map is bounded by the number of distinct
-    values, not by the number of customers.
+    One pass finds the columns with gaps, and only those get a median.  Spark's
+    ``median`` keeps a count per distinct value, which is small for days and
+    receipts; spend has nearly as many values as there are customers, but also
+    a value for every customer with a line.
     """
-    return df.agg(*[F.median(F.col(c).cast("double")).alias(f"median_{c}") for c in columns])
-
-
-def fill_with_medians(df: DataFrame, columns) -> DataFrame:
-    """Replace NULLs in ``columns`` by each column's exact median over ``df``."""
-    meds = median_row(df, columns)
-    out = with_one_row(df, meds)
-    for c in columns:
+    gaps = df.agg(*[F.bool_or(F.col(c).isNull()).alias(c) for c in columns]).first()
+    missing = [c for c in columns if gaps[c]]
+    out = df
+    if missing:
+        out = with_one_row(df, df.agg(*[F.median(F.col(c).cast("double")).alias(f"median_{c}") for c in missing]))
+    for c in missing:
         out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"median_{c}")))
-    return out.drop(*[f"median_{c}" for c in columns])
+    return out.drop(*[f"median_{c}" for c in missing])
 
 
 def fill_score_inputs(metrics: DataFrame) -> DataFrame:

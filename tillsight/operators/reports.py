@@ -34,7 +34,7 @@ def segment_distribution(segmented: DataFrame, rules: ScoreRules = ScoreRules())
     """
     counts = segmented.groupBy("segment").agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy(F.lit(1)))
-    return (counts.withColumn("pct", round_half_even_2(F.col("count") / total * 100.0))
+    return (counts.withColumn("pct", round_half_even_2(F.col("count") * 100.0 / total))
                   .orderBy(rule_order(F.col("segment"), rules))
                   .select("segment", "count", "pct"))
 
@@ -130,6 +130,7 @@ def approx_spend_quartiles(scored_segmented: DataFrame, accuracy: int = 10_000)
                                     F.col("q")[2].alias("q3")))
 
 
-def dedup_identity_count(lines: DataFrame) -> DataFrame:
-    """Number of distinct line identities (used by the input audit's law checks)."""
-    return lines.select(*LINE_IDENTITY).distinct().agg(F.count(F.lit(1)).alias("rows"))
+def branch_rfm_profile(customers: DataFrame) -> DataFrame:
+    """Size and mean metrics of the customers of each branch name; those without one share a row."""
+    return customers.groupBy("branch_name").agg(
+        F.count("*").alias("customers"), *[F.avg(c).alias(f"avg_{c}") for c in ("recency", "frequency", "monetary", "loyalty_days")])

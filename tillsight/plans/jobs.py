@@ -24,6 +24,7 @@ from tillsight.operators import reports as R
 from tillsight.operators import scoring as S
 from tillsight.plans import segmentation as P
 from tillsight.plans import snapshots as N
+from tillsight.operators.lines import window_condition
 from tillsight.session import new_run_dir, require_utc
 from tillsight.sources.sinks import read_back, replace_partitions, write_and_read, write_table
 from tillsight.sources.tables import Inputs, read_inputs, read_table, validate_inputs
@@ -292,10 +293,14 @@ def _rules_only_table(spark, data_dir, job: str, params: RunParams = YEAR_2024)
     return P.rules_only_table(st.metrics(), st)
 
 
-def segment_counts(spark, data_dir, params: RunParams = YEAR_2024):
-    """This run's segment counts, appended to a run history (a rerun replaces its own rows)."""
+def segment_counts(spark, data_dir, params: RunParams = YEAR_2024, output_dir: str | None = None):
+    """This run's segment counts, kept in the run history below ``output_dir``.
+
+    Runs that share an output folder build one history; a rerun replaces its
+    own rows.  Without one the run gets a fresh folder.
+    """
     result = P.segment_customers(spark, _inputs(spark, data_dir), params,
-                                 new_run_dir(spark, "segment_counts"), with_clusters=False)
+                                 output_dir or new_run_dir(spark, "segment_counts"), with_clusters=False)
     return result.counts
 
 
@@ -316,16 +321,17 @@ def input_audit(spark, data_dir, params: RunParams = YEAR_2024):
     raw = _inputs(spark, data_dir)
     inputs = validate_inputs(raw)
     st = P.stages(inputs, params, validate=False)
-    lines = inputs.trx_lines
-    in_range = L.filter_date_range(lines, params.start, params.end)
+    window = window_condition(F.col("date"), params.start, params.end)
+    lines = inputs.trx_lines.agg(F.count("*").alias("all"), F.count_if(F.lit(True) if window is None else window).alias("in_range")).first()
+    clean = write_and_read(spark, st.clean, f"{new_run_dir(spark, 'input_audit')}/clean_trx_lines")
     counts = {
         "states": inputs.states.count(),
         "loyalty": 0 if raw.loyalty is None else raw.loyalty.count(),
-        "trx_lines": lines.count(),
+        "trx_lines": lines["all"],
         "branches": 0 if raw.branches is None else raw.branches.count(),
-        "lines_in_range": in_range.count(),
-        "lines_retained": st.clean.count(),
-        "customers_out": st.metrics().count(),
+        "lines_in_range": lines["in_range"],
+        "lines_retained": clean.count(),
+        "customers_out": clean.select("customer_id").where("customer_id is not null").distinct().count(),
     }
     return R.input_audit(spark, counts)
 
@@ -339,7 +345,7 @@ def late_arrival_report(spark, data_dir):
 def _kmeans(spark, data_dir, job: str, params: RunParams = YEAR_2024) -> tuple[C.KMeansRun, DataFrame, str]:
     out = new_run_dir(spark, job)
     metrics = write_and_read(spark, rfm_metrics(spark, data_dir, params), f"{out}/metrics")
-    return C.KMeansRun(spark, metrics, params.resolved()), metrics, out
+    return C.KMeansRun(spark, metrics, params.resolved(), f"{out}/kmeans"), metrics, out
 
 
 def standardize_features(spark, data_dir, params: RunParams = YEAR_2024):
@@ -380,7 +386,7 @@ def cluster_report(spark, data_dir, params: RunParams = YEAR_2024):
     out = new_run_dir(spark, "cluster_report")
     st = P.materialize(spark, st, out)
     metrics = write_and_read(spark, st.metrics(), f"{out}/metrics")
-    run = C.KMeansRun(spark, metrics, st.params)
+    run = C.KMeansRun(spark, metrics, st.params, f"{out}/kmeans")
     segs = write_and_read(spark, run.segments(), f"{out}/kmeans_segments")
     return C.cluster_report(segs, metrics, st.profiles)
 
@@ -399,14 +405,17 @@ def _profiles(spark, data_dir, params: RunParams) -> tuple[Inputs, DataFrame]:
     return i, U.customer_profiles(i.states, i.loyalty, i.first_names, params.resolved())
 
 
-def monthly_segment_snapshots(spark, data_dir, year: int = 2024, params: RunParams = YEAR_2024):
-    """Rule-segment sizes at each month end of ``year``, written one partition per month."""
+def monthly_segment_snapshots(spark, data_dir, year: int = 2024, params: RunParams = YEAR_2024, output_dir: str | None = None):
+    """Rule-segment sizes at each month end of ``year``, written one partition per month.
+
+    Years that share ``output_dir`` add up there, and a rerun replaces its own months.
+    """
     inputs, profiles = _profiles(spark, data_dir, params)
     runs = N.month_end_runs(year, params)
     sizes = N.monthly_segment_sizes(spark, inputs, profiles, runs)
-    out = f"{new_run_dir(spark, 'monthly_segment_snapshots')}/snapshots"
+    out = f"{output_dir or new_run_dir(spark, 'monthly_segment_snapshots')}/snapshots"
     replace_partitions(sizes, out, ["month"])
-    return read_back(spark, out).select(F.col("month").cast("date").alias("month"), "segment", "customers")
+    return read_back(spark, out, sizes.schema).where(F.year("month") == year).select("month", "segment", "customers")
 
 
 HALF_YEAR_BEFORE = RunParams(as_of=dt.datetime(2024, 7, 1), start=dt.datetime(2023, 7, 1),
@@ -416,3 +425,17 @@ HALF_YEAR_BEFORE = RunParams(as_of=dt.datetime(2024, 7, 1), start=dt.datetime(20
 def segment_migration(spark, data_dir, before: RunParams = HALF_YEAR_BEFORE, after: RunParams = YEAR_2024):
     inputs, profiles = _profiles(spark, data_dir, after)
     return N.segment_migration(spark, inputs, profiles, before, after)
+
+
+NOVEMBER_2024 = RunParams(as_of=dt.datetime(2024, 12, 1), start=dt.datetime(2023, 12, 1), end=dt.datetime(2024, 11, 30))
+
+
+def churn_watchlist(spark, data_dir, before: RunParams = NOVEMBER_2024, now: RunParams = YEAR_2024, days: int = 90):
+    """Good customers of the run before who have not bought for more than ``days`` days, with contact details."""
+    inputs, profiles = _profiles(spark, data_dir, now)
+    return N.churn_watchlist(spark, inputs, profiles, before, now, days)
+
+
+def branch_rfm_profile(spark, data_dir, params: RunParams = YEAR_2024):
+    """Customers per home branch with their mean recency, frequency, spend and tenure."""
+    return R.branch_rfm_profile(_rules_only_table(spark, data_dir, "branch_rfm_profile", params))

@@ -29,7 +29,7 @@ from tillsight.operators.lines import clean_trx_lines, receipt_summary
 from tillsight.operators.metrics import rfm_metrics
 from tillsight.operators.reports import segment_counts
 from tillsight.operators.scoring import SCORE_COLUMNS, rfm_scores, with_rule_segment
-from tillsight.sources.sinks import read_back, replace_partitions, write_and_read, write_table
+from tillsight.sources.sinks import read_back, write_and_read, write_table
 from tillsight.sources.tables import Inputs, validate_inputs
 
 DEMOGRAPHIC_COLUMNS = ("name", "email", "phone", "branch_no", "predicted_gender", "age")
@@ -105,11 +105,10 @@ def _run_key(params: RunParams) -> str:
 
 def write_segment_counts(spark: SparkSession, customers: DataFrame, params: RunParams, history_dir: str) -> DataFrame:
     """Append this run's counts to the history, replacing an earlier run with the same ``as_of``."""
-    counts = segment_counts(customers, params.as_of).withColumn("run", F.lit(_run_key(params)))
-    replace_partitions(counts, history_dir, ["run"])
-    return (read_back(spark, history_dir).where(F.col("run") == _run_key(params))
-            .select("segment", "count", "timestamp")
-            .orderBy(F.col("count").desc(), F.col("segment").asc()))
+    counts = segment_counts(customers, params.as_of)
+    path = f"{history_dir}/run={_run_key(params)}"
+    write_table(counts, path)
+    return read_back(spark, path, counts.schema).orderBy(F.col("count").desc(), F.col("segment").asc())
 
 
 def segment_customers(spark: SparkSession, inputs: Inputs, params: RunParams, output_dir: str,
@@ -126,11 +125,9 @@ def segment_customers(spark: SparkSession, inputs: Inputs, params: RunParams, ou
     metrics = write_and_read(spark, st.metrics(), f"{output_dir}/customer_metrics")
     table = rules_only_table(metrics, st)
     if with_clusters:
-        run = KMeansRun(spark, metrics, params)
+        run = KMeansRun(spark, metrics, params, f"{output_dir}/work/kmeans")
         write_table(run.saved_centres(), f"{output_dir}/kmeans_centres")
         table = table.join(run.segments(), "customer_id", "left").select(*CLUSTERED_COLUMNS)
     customers = write_and_read(spark, table, f"{output_dir}/customers")
-    if with_clusters:
-        run.release()
     counts = write_segment_counts(spark, customers, params, f"{output_dir}/segment_counts")
     return SegmentationResult(customers=customers, counts=counts, metrics=metrics, profiles=st.profiles)

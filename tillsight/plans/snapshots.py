@@ -106,3 +106,15 @@ def segment_migration(spark: SparkSession, inputs: Inputs, profiles: DataFrame,
                                 F.coalesce("segment_after", F.lit("Absent")).alias("segment_after"))
                         .groupBy("segment_before", "segment_after")
                         .agg(F.count(F.lit(1)).alias("customers")))
+
+
+def churn_watchlist(spark: SparkSession, inputs: Inputs, profiles: DataFrame, before: RunParams, now: RunParams, days: int) -> DataFrame:
+    """Customers of the two best segments before whose recency now exceeds ``days``."""
+    segs = segments_for_runs(spark, inputs, profiles, {"before": before, "now": now})
+    good = now.rules.rule_labels[:2]
+    current = F.col("run") == "now"
+    both = segs.groupBy("customer_id").agg(
+        F.max(F.when(~current, F.col("segment"))).alias("previous_segment"),
+        F.max(F.when(current, F.col("recency"))).alias("recency"), F.max(F.when(current, F.col("monetary"))).alias("monetary"))
+    listed = both.where(F.col("previous_segment").isin(*good) & (F.col("recency") > days))
+    return listed.join(profiles.select("customer_id", "name", "email", "phone"), "customer_id", "left")

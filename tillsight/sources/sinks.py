@@ -26,13 +26,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
        .parquet(path))
 
 
-def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

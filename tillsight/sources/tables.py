@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tillsight.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
 
@@ -14,8 +15,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one input table with its declared types.
+
+    The columns are those of the file itself, so a required one that is missing
+    is an error and never reads as NULL.  A master whose home branch is called
+    ``branch_no`` is read like one that calls it ``brand``; other columns that a
+    file lacks are NULL.
+    """
+    path = table_path(data_dir, name)
+    found = spark.read.parquet(path).columns
+    missing = [c for c in REQUIRED_COLUMNS.get(name, ()) if c not in found]
+    if missing:
+        raise ValueError(f"'{name}' lacks required columns {missing}")
+    declared = SCHEMAS[name]
+    if name == "states" and "brand" not in found and "branch_no" in found:
+        renamed = T.StructType([T.StructField("branch_no", f.dataType) if f.name == "brand" else f for f in declared])
+        return spark.read.schema(renamed).parquet(path).withColumnRenamed("branch_no", "brand")
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:

@@ -97,30 +97,31 @@ def run_streaming_segment_counts(spark, source_dir, out_dir, profiles: DataFrame
 
 # ---------------------------------------------------- (spark, data_dir) jobs
 
-def _dir(spark, job):
+def _dir(spark, job, output_dir):
+    """The given folder, where a stopped stream resumes, or a fresh one."""
     require_utc(spark)
-    return new_run_dir(spark, job)
+    return output_dir or new_run_dir(spark, job)
 
 
-def stream_dedup_lines(spark, data_dir):
-    return run_stream_dedup(spark, data_dir, _dir(spark, "stream_dedup_lines"), "trx_lines.parquet")
+def stream_dedup_lines(spark, data_dir, output_dir: str | None = None):
+    return run_stream_dedup(spark, data_dir, _dir(spark, "stream_dedup_lines", output_dir), "trx_lines.parquet")
 
 
-def daily_branch_sales(spark, data_dir, params: RunParams = YEAR_2024):
-    return run_daily_branch_sales(spark, data_dir, _dir(spark, "daily_branch_sales"), params, "trx_lines.parquet")
+def daily_branch_sales(spark, data_dir, params: RunParams = YEAR_2024, output_dir: str | None = None):
+    return run_daily_branch_sales(spark, data_dir, _dir(spark, "daily_branch_sales", output_dir), params, "trx_lines.parquet")
 
 
-def customer_activity_span(spark, data_dir, params: RunParams = YEAR_2024):
-    return run_customer_activity(spark, data_dir, _dir(spark, "customer_activity_span"), params, "trx_lines.parquet")
+def customer_activity_span(spark, data_dir, params: RunParams = YEAR_2024, output_dir: str | None = None):
+    return run_customer_activity(spark, data_dir, _dir(spark, "customer_activity_span", output_dir), params, "trx_lines.parquet")
 
 
-def incremental_rfm_metrics(spark, data_dir, params: RunParams = YEAR_2024):
-    out = _dir(spark, "incremental_rfm_metrics")
+def incremental_rfm_metrics(spark, data_dir, params: RunParams = YEAR_2024, output_dir: str | None = None):
+    out = _dir(spark, "incremental_rfm_metrics", output_dir)
     profiles = _static_profiles(spark, data_dir, out, params.resolved())
     return run_incremental_rfm(spark, data_dir, out, profiles, params, "trx_lines.parquet")
 
 
-def streaming_segment_counts(spark, data_dir, params: RunParams = YEAR_2024):
-    out = _dir(spark, "streaming_segment_counts")
+def streaming_segment_counts(spark, data_dir, params: RunParams = YEAR_2024, output_dir: str | None = None):
+    out = _dir(spark, "streaming_segment_counts", output_dir)
     profiles = _static_profiles(spark, data_dir, out, params.resolved())
     return run_streaming_segment_counts(spark, data_dir, out, profiles, params, "trx_lines.parquet")

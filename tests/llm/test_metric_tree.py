@@ -28,8 +28,17 @@ def test_search_visits_few_vectors_of_clusters():
     vectors = np.rint((np.eye(20)[rng.integers(0, 20, 4000)] + rng.normal(size=(4000, 20)) * 0.01) * 256).astype(np.int64)
     tree = MTree(np.arange(4000), vectors)
     seen = []
-    tree.exact = type("Counted", (np.ndarray,), {"__getitem__": lambda self, rows: seen.append(len(rows)) or np.ndarray.__getitem__(self, rows)})
-    tree.exact = tree.vectors.astype(np.float64).view(tree.exact)
+
+    class Counted:
+        """The tree's vectors, noting how many a search reads."""
+
+        dtype = tree.exact.dtype
+
+        def __getitem__(self, rows, vectors=tree.exact):
+            seen.append(rows.stop - rows.start)
+            return vectors[rows]
+
+    tree.exact = Counted()
     tree.search(0, vectors[0], 5)
     assert sum(seen) < 1000
 

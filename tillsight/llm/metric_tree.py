@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.workspace import Workspace
 
-PAGE = 64
-FAN_OUT = 16
+PAGE = 1024
+FAN_OUT = 32
 TREE_VECTORS = 8192
 BLOCK_QUERIES = 4096
 
@@ -36,14 +36,14 @@ BLOCK_QUERIES = 4096
 class Page:
     """A node: its routing vector, radius and distance to the parent's routing vector.
 
-    A leaf has ``rows`` with their distances to its routing vector; an inner
-    page has ``children``.
+    A leaf holds the vectors from ``first`` on, sorted by their distances to its
+    routing vector (``to_centre``); an inner page has ``children``.
     """
 
     centre: np.ndarray
     radius: float
     to_parent: float
-    rows: np.ndarray | None = None
+    first: int | None = None
     to_centre: np.ndarray | None = None
     children: list[Page] = field(default_factory=list)
 
@@ -57,22 +57,26 @@ class Page:
 
 class MTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        # Products below 2^53 are exact in floating point, which has the faster matrix product.
-        largest = float(np.abs(vectors.astype(np.float64)).max(initial=0))
-        self.exact = self.vectors.astype(np.float64) if largest ** 2 * max(vectors.shape[1], 1) < 2 ** 52 else self.vectors
-        points = self.vectors.astype(np.float64)
+        points = vectors.astype(np.float64)
         squares = (points ** 2).sum(1)
         self.top = squares.max(initial=0)
         self.points = np.column_stack([points, np.sqrt(self.top - squares)])
-        self.root = self._page(np.arange(len(ids)), self.points[0], None)
+        self.leaf_rows, self.placed = [], 0
+        self.root = self._page(np.argsort(ids, kind="stable"), self.points[0], None)
+        # Leaves lie one after the other, so a search reads slices.
+        order = np.concatenate(self.leaf_rows)
+        # Products below 2^53 are exact in floating point, which has the faster matrix product.
+        largest = float(np.abs(points).max(initial=0))
+        self.ids, self.exact = ids[order], (points if largest ** 2 * max(vectors.shape[1], 1) < 2 ** 52 else vectors)[order]
 
     def _page(self, rows: np.ndarray, centre: np.ndarray, parent: np.ndarray | None) -> Page:
         away = np.sqrt(((self.points[rows] - centre) ** 2).sum(1))
         page = Page(centre, away.max(), 0.0 if parent is None else float(np.sqrt(((centre - parent) ** 2).sum())))
         if len(rows) <= PAGE:
-            page.rows, page.to_centre = rows, away
+            by_distance = np.argsort(away, kind="stable")
+            page.first, page.to_centre = self.placed, away[by_distance]
+            self.leaf_rows.append(rows[by_distance])
+            self.placed += len(rows)
             return page
         routes = self.points[rows[np.linspace(0, len(rows) - 1, FAN_OUT).astype(int)]]
         nearest = ((routes ** 2).sum(1) - 2 * self.points[rows] @ routes.T).argmin(1)
@@ -94,22 +98,24 @@ class MTree:
             least, _, page, distance = heapq.heappop(waiting)
             if least > worst:
                 break
-            possible = np.abs(distance - page.to_centre)
-            if page.rows is None:
-                open_ = np.flatnonzero(possible - page.radii <= worst)
+            if page.first is None:
+                open_ = np.flatnonzero(np.abs(distance - page.to_centre) - page.radii <= worst)
                 away = np.sqrt(((page.centres[open_] - q) ** 2).sum(1))
                 for i, d in zip(open_, away):
                     pushed += 1
                     heapq.heappush(waiting, (max(least, d - page.radii[i]), pushed, page.children[i], d))
                 continue
-            rows = page.rows[possible <= worst]
-            rows = rows[self.ids[rows] != query_id]
-            best, scores = np.concatenate([best, rows]), np.concatenate([scores, self.exact[rows] @ product])
+            low, high = page.first + np.searchsorted(page.to_centre, [distance - worst, distance + worst + slack])
+            products = self.exact[low:high] @ product
+            good = np.flatnonzero(products >= scores[-1]) if len(best) == k else np.arange(high - low)
+            found = self.ids[low + good]
+            other = found != query_id
+            best, scores = np.concatenate([best, found[other]]), np.concatenate([scores, products[good[other]]])
             keep = np.lexsort((best, -scores))[:k]
             best, scores = best[keep], scores[keep]
             if len(best) == k:
                 worst = np.sqrt(max(norm - 2 * float(scores[-1]), 0)) + slack
-        return self.ids[best], scores.astype(np.int64)
+        return best, scores.astype(np.int64)
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:

@@ -57,7 +57,8 @@ class PieceCodec:
     def _prepare(self) -> None:
         apart = self.controls | set(self.byte_ids)
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in apart}
-        self.longest = max(map(len, self.ids))
+        # Every ending of a piece: the piece that it is itself, or -1.
+        self.endings = {p[i:]: -1 for p in self.ids for i in range(1, len(p))} | self.ids
         self.together: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
         self.bytes = [b"" if i in self.controls else p.replace(MARK, " ").encode() for i, p in enumerate(self.pieces)]
@@ -90,7 +91,7 @@ class PieceCodec:
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Piece ids, as int32 bytes, of distinct words given without their first mark."""
-        ids, fits, together, longest = self.ids, self._fits, self.together, self.longest
+        ids, fits, together, endings = self.ids, self._fits, self.together, self.endings.get
         last, shared_word = [-1], ""
         for word in sorted(words):
             shared = 0
@@ -104,13 +105,15 @@ class PieceCodec:
             for end in range(len(last), len(marked) + 1):
                 state = -1
                 if marked[end - 1] in ids:
-                    for start in range(max(0, end - longest), end):
-                        piece = ids.get(marked[start:end])
-                        if piece is not None:
-                            pair = (last[start], piece)
-                            if together[pair] if pair in together else fits(*pair):
-                                state = piece
-                                break
+                    ending, start = [], end - 1
+                    while start >= 0 and (piece := endings(marked[start:end])) is not None:
+                        if piece >= 0:
+                            ending.append((last[start], piece))
+                        start -= 1
+                    for pair in reversed(ending):
+                        if together[pair] if pair in together else fits(*pair):
+                            state = pair[1]
+                            break
                 last.append(state)
             shared_word = word
             found, end = [], len(marked)

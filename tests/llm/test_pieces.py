@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tillsight.llm.pieces import MODEL_FILE, PieceCodec, encode_and_verify, load_codec
+from tillsight.llm.pieces import MODEL_FILE, PieceCodec, decode_pieces, encode_and_verify, encode_texts, load_codec
 
 ODD = ["", " ", "  a", "a  b\nc ", " " * 45 + "z", "x" * 40 + " " * 70, "日本語 テスト", "\t\tx  y   ", "a" * 400, "Привет,  мир!", "\U0001F600 hi", "\0 \r\n", "é é"]
 
@@ -39,3 +39,11 @@ def test_tables_round_trip(spark, codec):
     assert len(out) == len(rows) and all(r.restored for r in out)
     assert {r.doc_id: r.pieces for r in out}[len(ODD)] is None
     assert encode_and_verify(spark.createDataFrame([], "doc_id long, text string"), codec).count() == 0
+
+
+def test_encoding_and_decoding_apart(spark, codec):
+    texts = [*ODD, None, "mark ▁ inside▁"]
+    docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, id int")
+    encoded = encode_texts(docs, codec)
+    assert encoded.columns == ["text", "id", "pieces"]
+    assert {r.id: r.decoded for r in decode_pieces(encoded.drop("text"), codec).collect()} == dict(enumerate(texts))

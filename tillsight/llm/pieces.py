@@ -26,15 +26,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillsight.llm.words import text_chunks
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Words whose pieces a task remembers between chunks.
-CACHED_WORDS = 800_000
+# New words after which a task forgets those that it has not met since the last such time.
+CACHED_WORDS = 150_000
+# Bytes of text that a task encodes at once.
+CHUNK_BYTES = 500_000
 
 
 class PieceCodec:
@@ -61,6 +63,7 @@ class PieceCodec:
         self.endings = {p[i:]: -1 for p in self.ids for i in range(1, len(p))} | self.ids
         self.together: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.bytes = [b"" if i in self.controls else p.replace(MARK, " ").encode() for i, p in enumerate(self.pieces)]
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
@@ -129,11 +132,12 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Piece ids of each text, as int32 bytes."""
         split = [_marked_words(t) if t else [] for t in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
         new = {w for words in split for w in words} - self.known.keys()
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = {w for words in split for w in words}
-        self.known.update(self.encode_words(new))
+        met = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in met)
+        self.known.update(self.encode_words(new - met))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -161,22 +165,31 @@ def load_codec(path: str | None = None) -> PieceCodec:
     return PieceCodec.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
+def _encoded(codec: PieceCodec, texts: pa.Array) -> pa.Array:
+    ids = codec.encode(texts.to_pylist())
+    bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32)), mask=texts.is_null())
+
+
+def _decoded(codec: PieceCodec, pieces: pa.Array) -> pa.Array:
+    return pa.array([codec.decode(x.values.to_numpy()) if x.is_valid else None for x in pieces], pa.string())
+
+
+def _schema(docs: DataFrame, *more: str) -> str:
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), *more])
+
+
 def encode_texts(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """``docs`` with ``pieces``, the piece ids of ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, _, _ in text_chunks(batch.column("text")):
+            for first, end, _, _ in text_chunks(batch.column("text"), CHUNK_BYTES):
                 rows = batch.slice(first, end - first)
-                texts = rows.column("text").to_pylist()
-                ids = shared.value.encode(texts)
-                bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(ids), np.int32)), mask=pa.array([t is None for t in texts]))
-                yield pa.record_batch([*rows.columns, lists], names=[*rows.schema.names, "pieces"])
+                yield rows.append_column("pieces", _encoded(shared.value, rows.column("text")))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(encode, f"{schema}, pieces array<int>")
+    return docs.mapInArrow(encode, _schema(docs, "pieces array<int>"))
 
 
 def decode_pieces(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
@@ -185,14 +198,27 @@ def decode_pieces(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [shared.value.decode(x.values.to_numpy()) if x.is_valid else None for x in batch.column("pieces")]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+            yield batch.append_column("decoded", _decoded(shared.value, batch.column("pieces")))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{schema}, decoded string")
+    return encoded.mapInArrow(decode, _schema(encoded, "decoded string"))
 
 
 def encode_and_verify(docs: DataFrame, codec: PieceCodec) -> DataFrame:
-    """``doc_id, n_pieces, pieces, restored`` for every row of ``docs(doc_id, text)``; ``restored`` tells that decoding gives the text back."""
-    done = decode_pieces(encode_texts(docs.select("doc_id", "text"), codec), codec)
-    return done.select("doc_id", F.coalesce(F.size("pieces"), F.lit(0)).cast("long").alias("n_pieces"), "pieces", F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))
+    """``doc_id, n_pieces, pieces, restored`` for every row of ``docs(doc_id, text)``; ``restored`` tells that decoding gives the text back.
+
+    One pass encodes and decodes, so texts never travel back from the Python workers.
+    """
+    docs = docs.select("doc_id", "text")
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, _, _ in text_chunks(batch.column("text"), CHUNK_BYTES):
+                rows = batch.slice(first, end - first)
+                texts = rows.column("text")
+                pieces = _encoded(shared.value, texts)
+                same = pc.equal(texts.cast(pa.string()), _decoded(shared.value, pieces)).fill_null(True)
+                yield pa.record_batch([rows.column("doc_id"), pc.list_value_length(pieces).fill_null(0).cast(pa.int64()), pieces, same],
+                                      names=["doc_id", "n_pieces", "pieces", "restored"])
+
+    return docs.mapInArrow(verify, _schema(docs.select("doc_id"), "n_pieces long", "pieces array<int>", "restored boolean"))

@@ -30,6 +30,20 @@ def test_notices_with_added_and_dropped_words(spark):
     assert out[0].score == 1 > out[1].score > 0.6 and all(r.n_base == 0 for r in out.values())
 
 
+def test_related_licenses_are_told_apart(spark):
+    cases = [(text, label) for label, text in NOTICES.items()]
+    cases += [("Licensed under a Creative Commons Attribution (CC BY) 4.0 International License. Commercial use is welcome.", "cc-by"),
+              ("licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License", "cc-by-nc"),
+              ("licensed under the GNU General Public License v3", "gpl-3"), ("licensed under the GNU General Public License (GPL) version 2", "gpl-2"),
+              ("licensed under the GNU Lesser General Public License version 3", ""),
+              ("under the terms of the GNU General Public License as published by the Free Software Foundation", "gpl"),
+              ("under the terms of the GNU Library General Public License as published by the Free Software Foundation", "lgpl"),
+              ("licensed under the Apache License version 1.1 you may not use this file except in compliance with the license", "")]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan_licenses(docs).collect()}
+    assert [(text, found[i]) for i, (text, _) in enumerate(cases)] == cases
+
+
 def test_repeated_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "cc by nc"), (None, "cc by nc"), (1, None), (1, None)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_base) for r in scan_licenses(docs).collect()) == [(0, 1), (0, 1), (1, 0), (1, 0)]

@@ -2,43 +2,54 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from tillsight.llm.lm_scoring import ORDER, SMOOTHING, score_cross_entropy
+from tillsight.llm.lm_scoring import SMOOTHING, score_cross_entropy
 
+SINGLE = "\u3000-\u9fff\U00010000-\U0010ffff"
+TOKEN = re.compile(f"\n+|[{SINGLE}]|[0-9A-Za-z\x80-\u2fff\ua000-\uffff]+|[\0-\x08\x0e-\x1f!-/:-@\\[-`{{-\x7f]+")
 
-def grams(text):
-    padded = b"\0" * (ORDER - 1) + text.encode()
-    return [padded[i:i + ORDER] for i in range(len(padded) - ORDER + 1)]
+
+def pairs(text):
+    words = TOKEN.findall(text or "")
+    return list(zip(["", *words], [*words, ""])) if words else []
 
 
 def losses(rows):
     """Mean losses per text, from counts in dictionaries."""
-    seen = {k: [Counter(), Counter()] for k in range(ORDER + 1)}
+    known = [Counter(), Counter()]
     for _, text, target in rows:
-        for g in grams(text or ""):
-            for k in range(ORDER + 1):
-                seen[k][0][g[ORDER - k:]] += 1
-                seen[k][1][g[ORDER - k:]] += bool(target)
-    scale = seen[0][1][b""] / seen[0][0][b""]
+        for pair in pairs(text):
+            known[0][pair] += 1
+            known[1][pair] += bool(target)
+    total = [sum(k.values()) for k in known]
+    words, after = [Counter(), Counter()], [Counter(), Counter()]
+    for which in (0, 1):
+        for (_, w), n in known[which].items():
+            words[which][w] += n
+    often = {w for w, n in words[0].items() if n > 1}
+    once = [sum(n for w, n in words[which].items() if w not in often) for which in (0, 1)]
+    often_pairs = {pair for pair, n in known[0].items() if n > 1}
+    for which in (0, 1):
+        for pair in often_pairs:
+            after[which][pair[0]] += known[which][pair]
 
-    def chance(g, which, by):
-        if not g:
-            return 1 / 256
-        context = sum(n for h, n in seen[len(g)][which].items() if h[:-1] == g[:-1])
-        return (seen[len(g)][which][g] * by + SMOOTHING * chance(g[1:], which, by)) / (context * by + SMOOTHING)
+    def loss(pair, which):
+        by = 1 if which else total[1] / total[0]
+        alone = ((words[which][pair[1]] if pair[1] in often else once[which]) * by + SMOOTHING / (len(often) + 1)) / (total[1] + SMOOTHING)
+        return -math.log(((known[which][pair] * by if pair in often_pairs else 0) + SMOOTHING * alone) / (after[which][pair[0]] * by + SMOOTHING))
 
-    cache = {g: (-math.log(chance(g, 1, 1)), -math.log(chance(g, 0, scale))) for g in seen[ORDER][0]}
-    return {i: tuple(sum(cache[g][k] for g in grams(t or "")) / max(len((t or "").encode()), 1) for k in (0, 1)) for i, t, _ in rows}
+    return {i: tuple(sum(loss(p, which) for p in pairs(t)) / max(len(pairs(t)), 1) for which in (1, 0)) for i, t, _ in rows}
 
 
 @pytest.mark.parametrize("broadcast_grams", [10**6, 0])
 def test_losses(spark, broadcast_grams):
     rng = random.Random(3)
-    rows = [(i, "".join(rng.choices("abcé " if i % 3 else "xyz ", k=rng.randint(1, 30))), i % 3 == 0 and i < 20) for i in range(40)]
-    rows += [(50, None, True), (51, "", False), (52, "new\0 text", None), (53, "a" * 50_000, False)]
+    rows = [(i, " ".join(rng.choices(["ab", "cé,", "A\n", "語a語"] if i % 3 else ["x", "yz", "Zx."], k=rng.randint(1, 30))), i % 3 == 0 and i < 20) for i in range(40)]
+    rows += [(50, None, True), (51, "", False), (52, "new\0 text", None), (53, "a" * 50_000, False), (54, " \t", True), (55, "字😀字😀 x", False)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, target boolean, gram string")
     out, want = score_cross_entropy(docs, broadcast_grams).collect(), losses(rows)
     assert len(out) == len(rows)
@@ -48,6 +59,16 @@ def test_losses(spark, broadcast_grams):
     assert max(found[i] for i in range(21, 40, 3)) < min(found[i] for i in range(40) if i % 3)
 
 
+@pytest.mark.parametrize("joint", [" ", ""])
+def test_word_order_counts(spark, joint):
+    sentence = ["河流", "山", "天空", "鸟", "树木", "云"] if not joint else "the quiet river carries small boats towards distant harbours".split()
+    rng = random.Random(5)
+    shuffled = [joint.join(rng.sample(sentence, len(sentence))) for _ in range(20)]
+    rows = [(i, joint.join(sentence), True) for i in range(20)] + [(20 + i, t, False) for i, t in enumerate(shuffled)] + [(40, joint.join(sentence), False)]
+    found = {r.doc_id: r.difference for r in score_cross_entropy(spark.createDataFrame(rows, "doc_id long, text string, target boolean")).collect()}
+    assert found[40] < 0 and min(found[i] for i in range(20, 40)) > found[40] + 0.3
+
+
 def test_no_target_and_no_rows(spark):
     schema = "doc_id long, text string, target boolean"
     assert [tuple(r) for r in score_cross_entropy(spark.createDataFrame([(None, "a", False)], schema)).collect()] == [(None, 0.0, 0.0, 0.0)]

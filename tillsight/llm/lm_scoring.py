@@ -1,20 +1,31 @@
 """Cross-entropy difference of a target and a background language model.
 
-Both models predict the next byte from the three before it, with the same
-vocabulary of bytes and the same smoothing: counts of each order are
-interpolated with the next lower one.  The background is the whole corpus, the
-target a chosen part of it.  Background counts are scaled down to the target's
-number of bytes, which matches the two in how strongly smoothing acts.
-
-A document's score is the mean per byte of ``target loss - background loss`` in
+Both models predict each word from the one before it, with the same vocabulary
+and the same smoothing: counts of word pairs are interpolated with those of
+words.  The background is the whole corpus, the target a chosen part of it.
+Background counts are scaled down to the target's number of words, which matches
+the two in how strongly smoothing acts.
+
+Words are runs of letters and digits, runs of other signs, and line breaks;
+case counts.  In scripts written without spaces, each character is a word.  A
+border before the first word and after the last one counts as a word too.
+
+A word or pair that stands only once in the corpus tells nothing about any other
+document.  So such words share one entry, and such pairs are left to the
+smoothing.  Words are numbered by 32-bit hashes: among ten million different
+ones, about one in 400 shares its number.
+
+A document's score is the mean per word of ``target loss - background loss`` in
 nats: the lower, the more it resembles the target.
 
-The count table grows with the corpus.  While it has at most
-``BROADCAST_GRAMS`` rows, tasks look losses up in a broadcast copy; beyond that
-the n-grams of the documents are joined to it.  Both give the same scores.
+The loss of a pair is a part for its words plus, if the pair is known, a
+correction.  So the loss of a text is a sum over one table, which grows with the
+corpus.  While it has at most ``BROADCAST_GRAMS`` rows, tasks look losses up in a
+broadcast copy; beyond that the words and pairs of the documents are joined to
+it.  Both give the same scores.
 
-A text without bytes (null or empty) has losses of 0, as has every text if the
-target has no bytes.
+A text without words (null, empty or white space) has losses of 0, as has every
+text if the target has no words.
 """
 
 from __future__ import annotations
@@ -26,45 +37,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.words import text_chunks
+from tillsight.llm.words import ALNUM, SPACED, Words, text_chunks
 from tillsight.llm.workspace import Workspace
 
-ORDER = 4
 SMOOTHING = 2.0
-BROADCAST_GRAMS = 4_000_000
-# Distinct n-grams that a counting task holds before it hands them on.
-HELD_GRAMS = 2_000_000
-
-
-def byte_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For every byte, itself and the three before it as one number; zeros stand before a text."""
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    grams = data.astype(np.uint32)
-    for k in range(1, ORDER):
-        earlier = np.zeros(len(data), np.uint32)
-        earlier[k:] = data[:-k]
-        earlier[place < k] = 0
-        grams |= earlier << np.uint32(8 * k)
-    return grams
+# At 16 bytes a row, a quarter of a gigabyte.
+BROADCAST_GRAMS = 16_000_000
+# Distinct pairs that a counting task holds before it hands them on.
+HELD_GRAMS = 500_000
+
+# Words have numbers from 2 up to WORD_MASK; a pair is ``first << 32 | second``, and 0 stands for all words.
+BORDER = 1
+WORD_MASK = 2**32 - 1
+
+_BYTES = np.arange(256)
+_SINGLE = 3
+_KINDS = np.where((_BYTES >= 0xE3) & (_BYTES <= 0xE9) | (_BYTES >= 0xF0), _SINGLE, np.where(ALNUM | (_BYTES >= 65) & (_BYTES <= 90), 1, np.where(SPACED, 2, 0))).astype(np.uint8)
+_KINDS[10] = 4
+
+
+def split_tokens(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """The words of a chunk, as the models see them."""
+    kinds = _KINDS[data]
+    single = kinds == _SINGLE
+    leads = np.flatnonzero(single)
+    for k in (1, 2):
+        kinds[leads + k] = _SINGLE
+    kinds[leads[data[leads] >= 0xF0] + 3] = _SINGLE
+    fresh = np.ones(len(data) + 1, bool)
+    fresh[1:-1] = (kinds[1:] != kinds[:-1]) | single[1:]
+    fresh[offsets] = True
+    borders = np.flatnonzero(fresh)
+    inside = kinds[borders[:-1]] > 0
+    starts = borders[:-1][inside]
+    return Words(data, starts, borders[1:][inside], np.searchsorted(starts, offsets))
+
+
+def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of neighbouring words, borders included, and where those of each text begin and end."""
+    words = split_tokens(data, offsets)
+    numbers = np.maximum(words.hashes()[0] >> np.uint64(32), np.uint64(BORDER + 1))
+    size = words.counts()
+    line = np.append(np.insert(numbers, words.bounds[:-1][size > 0], BORDER), np.uint64(BORDER))
+    pairs = (line[:-1] << np.uint64(32) | line[1:]).view(np.int64)
+    return pairs, np.concatenate(([0], np.cumsum(size + (size > 0))))
+
+
+def _summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    found, at = np.unique(keys, return_inverse=True)
+    return found, *(np.bincount(at, c, len(found)) for c in columns)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts of all texts and of those marked as target."""
-    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    """Counts of pairs, of words and of all words, in all texts and in those marked as target."""
+    held: list[tuple[np.ndarray, ...]] = []
 
-    def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        grams, at = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
-        return (grams, *(np.bincount(at, np.concatenate([h[k] for h in held]), len(grams)) for k in (1, 2)))
+    def merged() -> tuple[np.ndarray, ...]:
+        return _summed(*map(np.concatenate, zip(*held)))
 
-    def rows(grams, everywhere, target) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(grams.astype(np.int64)), pa.array(everywhere.astype(np.int64)), pa.array(target.astype(np.int64))], names=["gram", "n", "n_target"])
+    def rows(pairs, everywhere, target) -> pa.RecordBatch:
+        words = _summed(pairs & WORD_MASK, everywhere, target)
+        columns = zip((pairs, everywhere, target), words, ([0], [everywhere.sum()], [target.sum()]))
+        return pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in columns], names=["gram", "n", "n_target"])
 
     for batch in batches:
         marked = batch.column("target").to_numpy(zero_copy_only=False)
         for first, end, data, offsets in text_chunks(batch.column("text")):
-            grams, at = np.unique(byte_grams(data, offsets), return_inverse=True)
-            of_target = np.repeat(marked[first:end], np.diff(offsets))
-            held.append((grams, np.bincount(at, minlength=len(grams)), np.bincount(at, of_target, len(grams))))
+            pairs, bounds = word_pairs(data, offsets)
+            held.append(_summed(pairs, np.ones(len(pairs)), np.repeat(marked[first:end], np.diff(bounds))))
             if sum(len(h[0]) for h in held) > HELD_GRAMS:
                 held = [merged()]
                 if len(held[0][0]) > HELD_GRAMS // 2:
@@ -73,49 +113,65 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(*merged())
 
 
-def gram_losses(docs: DataFrame, work: Workspace) -> DataFrame:
-    """``gram, target_loss, background_loss`` for every n-gram of ``docs(text, target)``."""
+def gram_losses(docs: DataFrame, work: Workspace) -> DataFrame | None:
+    """``gram, target_loss, background_loss`` for the words and pairs of ``docs(text, target)``; gram 0 stands for words met once.
+
+    None if the target has no words.
+    """
     counts = work.keep(docs.select("text", "target").mapInArrow(_count, "gram long, n long, n_target long").groupBy("gram")
-                       .agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "grams")
-    total = counts.agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).first()
-    scale = (total.n_target or 0) / (total.n or 1)
-    sums = [F.sum("n").alias("n"), F.sum("n_target").alias("n_target")]
-    lower = None
-    for order in range(1, ORDER + 1):
-        key = F.col("gram").bitwiseAND(2 ** (8 * order) - 1)
-        level = counts.groupBy(key.alias("key")).agg(*sums)
-        before = level.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("all"), F.sum("n_target").alias("all_target"))
-        level = level.withColumn("context", F.shiftright("key", 8)).join(before, "context")
-        if lower is None:
-            level = level.withColumns({"low": F.lit(1 / 256), "low_target": F.lit(1 / 256)})
-        else:
-            level = level.withColumn("shorter", F.col("key").bitwiseAND(2 ** (8 * order - 8) - 1)).join(lower, "shorter")
-        chance = lambda n, everything, low: (n + SMOOTHING * F.col(low)) / (everything + SMOOTHING)
-        lower = work.keep(level.select(F.col("key").alias("shorter"), chance(F.col("n") * scale, F.col("all") * scale, "low").alias("low"),
-                                       chance(F.col("n_target"), F.col("all_target"), "low_target").alias("low_target")), f"order-{order}")
-    return lower.select(F.col("shorter").alias("gram"), (-F.log("low_target")).alias("target_loss"), (-F.log("low")).alias("background_loss"))
-
-
-def _score_with(grams: np.ndarray, losses: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                       .agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).filter("n > 1 or gram = 0"), "grams")
+    total = counts.filter("gram = 0").first()
+    if total is None or not total.n_target:
+        return None
+    scale = total.n_target / total.n
+    is_word = F.col("gram").between(1, WORD_MASK)
+    known = counts.filter(is_word).agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("n_target"), F.lit(0)).alias("n_target")).first()
+    once = counts.sparkSession.createDataFrame([(0, total.n - known.n, total.n_target - known.n_target)], "word long, n long, n_target long")
+    chance = lambda n: (n + SMOOTHING / (known.words + 1)) / (total.n_target + SMOOTHING)
+    words = counts.filter(is_word).withColumnRenamed("gram", "word").union(once) \
+                  .select("word", chance(F.col("n") * scale).alias("chance"), chance(F.col("n_target")).alias("chance_target"))
+    pairs = counts.filter(~is_word & (F.col("gram") != 0))
+    after = pairs.groupBy(F.shiftrightunsigned("gram", 32).alias("word")).agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    follows = lambda n: F.log(F.coalesce(n, F.lit(0)) + SMOOTHING)
+    of_words = words.join(after, "word", "left").select(
+        F.col("word").alias("gram"), (follows(F.col("n_target")) - F.log(SMOOTHING * F.col("chance_target"))).alias("target_loss"),
+        (follows(F.col("n") * scale) - F.log(SMOOTHING * F.col("chance"))).alias("background_loss"))
+    of_pairs = pairs.withColumn("word", F.col("gram").bitwiseAND(WORD_MASK)).join(words, "word").select(
+        "gram", (-F.log1p(F.col("n_target") / (SMOOTHING * F.col("chance_target")))).alias("target_loss"),
+        (-F.log1p(F.col("n") * scale / (SMOOTHING * F.col("chance")))).alias("background_loss"))
+    return work.keep(of_words.union(of_pairs), "losses")
+
+
+def _score_with(grams: np.ndarray, losses: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    none = int(np.searchsorted(grams, 0))
+
+    def places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key stands in the table, and whether it does."""
+        found, back = np.unique(keys, return_inverse=True)
+        at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
+        return at[back], (grams[at] == found)[back]
+
     for batch in batches:
         for first, end, data, offsets in text_chunks(batch.column("text")):
-            at = np.searchsorted(grams, byte_grams(data, offsets))
-            length = np.maximum(np.diff(offsets), 1)
-            means = [np.diff(np.concatenate(([0.0], np.cumsum(column[at])))[offsets]) / length for column in losses]
+            pairs, bounds = word_pairs(data, offsets)
+            (word, word_known), (pair, pair_known) = places(pairs & WORD_MASK), places(pairs)
+            word[~word_known] = none
+            length = np.maximum(np.diff(bounds), 1)
+            means = [np.diff(np.concatenate(([0.0], np.cumsum(column[word] + np.where(pair_known, column[pair], 0), dtype=np.float64)))[bounds]) / length for column in losses]
             yield pa.record_batch([batch.column("doc_id").slice(first, end - first), *map(pa.array, means)], names=["doc_id", "target_loss", "background_loss"])
 
 
 def _text_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct n-grams of each text with their share of its bytes; a text without bytes gets one null."""
+    """The distinct words and pairs of each text with their share of its words; a text without words gets one null."""
     for batch in batches:
         for first, end, data, offsets in text_chunks(batch.column("text")):
-            grams = byte_grams(data, offsets)
-            for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-                found, n = np.unique(grams[a:b], return_counts=True)
+            pairs, bounds = word_pairs(data, offsets)
+            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+                found, n = np.unique(np.concatenate((pairs[a:b], pairs[a:b] & WORD_MASK)), return_counts=True)
                 row = batch.slice(first + i, 1)
                 size = max(len(found), 1)
                 yield pa.record_batch([pa.array(row.column(c).to_pylist() * size, pa.int64()) for c in ("row", "doc_id")]
-                                      + [pa.array(found.astype(np.int64) if len(found) else [None], pa.int64()), pa.array(n / (b - a) if len(found) else [0.0])],
+                                      + [pa.array(found if len(found) else [None], pa.int64()), pa.array(n / (b - a) if len(found) else [0.0])],
                                       names=["row", "doc_id", "gram", "share"])
 
 
@@ -123,16 +179,20 @@ def score_cross_entropy(docs: DataFrame, broadcast_grams: int = BROADCAST_GRAMS)
     """``doc_id, target_loss, background_loss, difference`` for every row of ``docs(doc_id, text, target)``."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("target", F.lit(False)).alias("target"))
-    work = Workspace(spark, "lm-scoring")
-    model = work.keep(gram_losses(docs, work), "losses")
-    if docs.filter("target and text <> ''").isEmpty():
+    model = gram_losses(docs, Workspace(spark, "lm-scoring"))
+    if model is None:
         scored = docs.select("doc_id", F.lit(0.0).alias("target_loss"), F.lit(0.0).alias("background_loss"))
     elif model.count() <= broadcast_grams:
-        table = model.toPandas().sort_values("gram")
-        shared = spark.sparkContext.broadcast((table.gram.to_numpy().astype(np.uint32), np.stack([table.target_loss, table.background_loss])))
+        table = model.select("gram", F.col("target_loss").cast("float"), F.col("background_loss").cast("float")).orderBy("gram").toArrow()
+        grams, *losses = (column.to_numpy() for column in table.columns)
+        del table
+        shared = spark.sparkContext.broadcast((grams, losses))
+        del grams, losses
         scored = docs.select("doc_id", "text").mapInArrow(lambda batches: _score_with(*shared.value, batches), "doc_id long, target_loss double, background_loss double")
     else:
+        once = model.filter("gram = 0").first()
         grams = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(_text_grams, "row long, doc_id long, gram long, share double")
-        total = lambda loss: F.coalesce(F.sum(F.col("share") * F.col(loss)), F.lit(0.0)).alias(loss)
+        unknown = lambda loss: F.when(F.col("gram").between(1, WORD_MASK), once[loss]).otherwise(0.0)
+        total = lambda loss: F.sum(F.col("share") * F.coalesce(F.col(loss), unknown(loss))).alias(loss)
         scored = grams.join(model, "gram", "left").groupBy("row", "doc_id").agg(total("target_loss"), total("background_loss")).drop("row")
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -58,6 +58,21 @@ def parse_stamp(col: Column) -> Column:
     return expr.cast("timestamp_ntz")
 
 
+# A full time of day after the date, with up to six decimals and no zone.
+EXACT_TIME = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+
+
+def parse_exact_time(col: Column) -> Column:
+    """Read text as ``timestamp_ntz``; text that is no real date and time is an error.
+
+    Empty text is NULL.  The cast knows no time zone, so a time inside a
+    daylight-saving gap is kept as well.
+    """
+    time = F.when(col.rlike(EXACT_TIME), col.try_cast("timestamp_ntz"))
+    refused = F.raise_error(F.concat(F.lit("not a date and time: '"), col, F.lit("'"))).cast("timestamp_ntz")
+    return F.when(col.isNull() | (col == ""), F.lit(None).cast("timestamp_ntz")).when(time.isNotNull(), time).otherwise(refused)
+
+
 def stamp_layout(col: Column) -> Column:
     """Datetime pattern of the stamp layout a text value is written in, or NULL."""
     expr = None

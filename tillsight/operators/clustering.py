@@ -20,12 +20,16 @@ from tillsight.sources.sinks import write_and_read
 Z_FEATURES = tuple(f"z_{c}" for c in FEATURES)
 
 
+def feature_scales(features: DataFrame) -> DataFrame:
+    """One row with the mean, the population deviation and the constancy of each feature."""
+    return features.agg(*[F.avg(c).alias(f"mean_{c}") for c in FEATURES],
+                        *[F.stddev_pop(c).alias(f"sd_{c}") for c in FEATURES],
+                        *[(F.min(c) == F.max(c)).alias(f"constant_{c}") for c in FEATURES])
+
+
 def standardize_features(features: DataFrame) -> DataFrame:
     """z = (x - mean) / population sd per feature; a constant feature becomes 0."""
-    stats = features.agg(*[F.avg(c).alias(f"mean_{c}") for c in FEATURES],
-                         *[F.stddev_pop(c).alias(f"sd_{c}") for c in FEATURES],
-                         *[(F.min(c) == F.max(c)).alias(f"constant_{c}") for c in FEATURES])
-    out = with_one_row(features, stats)
+    out = with_one_row(features, feature_scales(features))
     z = [F.when(F.col(f"constant_{c}"), F.lit(0.0))
           .otherwise((F.col(c) - F.col(f"mean_{c}")) / F.col(f"sd_{c}")).alias(f"z_{c}") for c in FEATURES]
     return out.select("customer_id", *z)
@@ -43,7 +47,7 @@ def check_clusterable(metrics: DataFrame, k: int) -> None:
         raise ValueError("K-Means needs at least one customer with a known tenure")
 
 
-def _nearest(centres: list[list[float]]) -> Column:
+def nearest_centre(centres: list[list[float]]) -> Column:
     """Index of the nearest centre; ties go to the lower index."""
     d = [sum((F.col(z) - F.lit(c[i])) ** 2 for i, z in enumerate(Z_FEATURES)) for c in centres]
     best = F.least(*d) if len(d) > 1 else d[0]
@@ -96,11 +100,12 @@ class KMeansRun:
 
     def __init__(self, spark: SparkSession, metrics: DataFrame, params: RunParams, work_dir: str):
         self.params = params
+        self.metrics = metrics
         check_clusterable(metrics, params.k)
         self.features = write_and_read(spark, impute_median_features(metrics), f"{work_dir}/features")
         self.standardized = write_and_read(spark, standardize_features(self.features), f"{work_dir}/standardized")
         self.centers = fit_centres(self.standardized, Z_FEATURES, params.k, params.seed, params.n_init, params.max_iter).tolist()
-        self.assigned = write_and_read(spark, self.standardized.select("customer_id", _nearest(self.centers).alias("cluster")), f"{work_dir}/assigned")
+        self.assigned = write_and_read(spark, self.standardized.select("customer_id", nearest_centre(self.centers).alias("cluster")), f"{work_dir}/assigned")
         self.ranked = write_and_read(spark, rank_clusters(cluster_means(self.assigned, self.features), params.rules), f"{work_dir}/ranked")
         self.centers_df = centers_frame(spark, self.centers)
 
@@ -149,3 +154,14 @@ def cluster_report(segments: DataFrame, metrics: DataFrame, profiles: DataFrame)
 def cluster_rule_crosstab(segments: DataFrame, rule_segmented: DataFrame) -> DataFrame:
     return (segments.join(rule_segmented.select("customer_id", "segment"), "customer_id")
                     .groupBy("cluster_segment", "segment").agg(F.count(F.lit(1)).alias("customers")))
+
+
+def label_stability(labels: DataFrame) -> DataFrame:
+    """Add ``kept`` and ``share`` to ``labels(customer_id, label_before, label_after)``.
+
+    ``kept`` is NULL for a customer missing from either run; ``share`` is the
+    part of the others who keep their label, the same on every row.
+    """
+    kept = labels.withColumn("kept", F.col("label_before") == F.col("label_after"))
+    return with_one_row(kept, kept.agg(F.avg(F.col("kept").cast("int")).alias("share"))) \
+        .select("customer_id", "label_before", "label_after", "kept", "share")

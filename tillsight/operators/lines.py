@@ -80,6 +80,16 @@ def clean_trx_lines(lines: DataFrame, params: RunParams) -> DataFrame:
             .select(*CLEAN_COLUMNS))
 
 
+def clean_lines_with_arrival(lines: DataFrame, params: RunParams) -> DataFrame:
+    """The rows of ``clean_trx_lines`` with ``loaded_at``, the first arrival of each line.
+
+    A line that came in time and was sent again later keeps its first arrival.
+    """
+    kept = filter_transaction_types(filter_date_range(lines, params.start, params.end), params.rules)
+    arrived = dedup_trx_lines(kept.repartition("loyalty_account", "transaction_id"))
+    return with_line_values(arrived, params.rules).withColumnRenamed("loyalty_account", "customer_id").select(*CLEAN_COLUMNS, "loaded_at")
+
+
 def receipt_summary(clean: DataFrame) -> DataFrame:
     """Per (customer, branch, receipt): line count, exact value, first and last line time.
 

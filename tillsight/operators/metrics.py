@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import ts_literal, whole_days
 from tillsight.functions.money import sum_decimals
 from tillsight.operators.joins import with_one_row
+from tillsight.operators.medians import exact_medians
 
 METRIC_COLUMNS = ("customer_id", "recency", "frequency", "monetary", "loyalty_days")
 FEATURES = ("recency", "frequency", "monetary", "loyalty_days")
@@ -46,19 +47,11 @@ def rfm_metrics(receipts: DataFrame, profiles: DataFrame, as_of: dt.datetime) ->
 def fill_with_medians(df: DataFrame, columns) -> DataFrame:
     """Replace NULLs in ``columns`` by each column's exact median over ``df``.
 
-    One pass finds the columns with gaps, and only those get a median.  Spark's
-    ``median`` keeps a count per distinct value, which is small for days and
-    receipts; spend has nearly as many values as there are customers, but also
-    a value for every customer with a line.
+    One pass finds the columns with gaps, and only those get a median.
     """
     gaps = df.agg(*[F.bool_or(F.col(c).isNull()).alias(c) for c in columns]).first()
-    missing = [c for c in columns if gaps[c]]
-    out = df
-    if missing:
-        out = with_one_row(df, df.agg(*[F.median(F.col(c).cast("double")).alias(f"median_{c}") for c in missing]))
-    for c in missing:
-        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"median_{c}")))
-    return out.drop(*[f"median_{c}" for c in missing])
+    medians = exact_medians(df, [c for c in columns if gaps[c]])
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(m).cast("double")) for c, m in medians.items()})
 
 
 def fill_score_inputs(metrics: DataFrame) -> DataFrame:

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from tillsight.config import YEAR_2024, RunParams
 from tillsight.functions.dates import whole_days, ts_literal
 from tillsight.operators import branches as B
+from tillsight.operators.cluster_model import ClusterModel
 from tillsight.operators import clustering as C
 from tillsight.operators import customers as U
 from tillsight.operators import lines as L
 from tillsight.operators import metrics as M
 from tillsight.operators import reports as R
 from tillsight.operators import scoring as S
+from tillsight.plans import restatement
 from tillsight.plans import segmentation as P
 from tillsight.plans import snapshots as N
+from tillsight.plans.history import SegmentHistory
 from tillsight.operators.lines import window_condition
 from tillsight.session import new_run_dir, require_utc
 from tillsight.sources.sinks import read_back, replace_partitions, write_and_read, write_table
@@ -439,3 +442,50 @@ def churn_watchlist(spark, data_dir, before: RunParams = NOVEMBER_2024, now: Run
 def branch_rfm_profile(spark, data_dir, params: RunParams = YEAR_2024):
     """Customers per home branch with their mean recency, frequency, spend and tenure."""
     return R.branch_rfm_profile(_rules_only_table(spark, data_dir, "branch_rfm_profile", params))
+
+
+def segment_history(spark, data_dir, year: int = 2024, params: RunParams = YEAR_2024, output_dir: str | None = None):
+    """Each customer's rule segment as dated intervals over the monthly runs of ``year``.
+
+    The runs are added to the history below ``output_dir`` one by one, so later
+    years and single months continue it.
+    """
+    out = output_dir or new_run_dir(spark, "segment_history")
+    inputs, profiles = _profiles(spark, data_dir, params)
+    runs = N.month_end_runs(year, params)
+    segments = N.segments_for_runs(spark, inputs, profiles, runs).select("run", "customer_id", "segment")
+    segments = write_and_read(spark, segments, f"{new_run_dir(spark, 'segment_history')}/segments", ["run"])
+    history = SegmentHistory(spark, f"{out}/history")
+    for month, run in runs.items():
+        history.add_run(run.as_of.date(), segments.where(F.col("run") == F.lit(month).cast("date")))
+    return history.read()
+
+
+def late_line_restatement(spark, data_dir, params: RunParams = YEAR_2024):
+    """Customers whose published spend or segment changes with the lines that arrived after the run."""
+    inputs = validate_inputs(_inputs(spark, data_dir))
+    profiles = U.customer_profiles(inputs.states, inputs.loyalty, inputs.first_names, params)
+    return restatement.restate(spark, inputs.trx_lines, profiles, params, new_run_dir(spark, "late_line_restatement"))
+
+
+def _fitted(spark, data_dir, params: RunParams, out: str) -> C.KMeansRun:
+    metrics = write_and_read(spark, rfm_metrics(spark, data_dir, params), f"{out}/metrics")
+    return C.KMeansRun(spark, metrics, params, f"{out}/kmeans")
+
+
+def label_with_saved_clusters(spark, data_dir, fitted: RunParams = NOVEMBER_2024, labelled: RunParams = YEAR_2024, output_dir: str | None = None):
+    """Fit and label the customers of one run, save the model, and label a later run from the saved model."""
+    out = output_dir or new_run_dir(spark, "label_with_saved_clusters")
+    first = _fitted(spark, data_dir, fitted, f"{out}/fit")
+    ClusterModel.of(first).save(spark, f"{out}/cluster_model")
+    second = ClusterModel.load(spark, f"{out}/cluster_model").label(rfm_metrics(spark, data_dir, labelled))
+    dated = lambda rows, run: rows.select(F.lit(run.as_of.date()).alias("run"), "customer_id", "cluster", "cluster_segment")
+    return write_and_read(spark, dated(first.segments(), fitted).union(dated(second, labelled)), f"{out}/labels")
+
+
+def segment_kmeans_stability(spark, data_dir, before: RunParams = NOVEMBER_2024, after: RunParams = YEAR_2024):
+    """Each customer's K-Means label in two separately fitted runs, and the share of customers who keep theirs."""
+    out = new_run_dir(spark, "segment_kmeans_stability")
+    labels = [_fitted(spark, data_dir, run, f"{out}/{name}").segments().select("customer_id", F.col("cluster_segment").alias(f"label_{name}"))
+              for name, run in (("before", before), ("after", after))]
+    return C.label_stability(write_and_read(spark, labels[0].join(labels[1], "customer_id", "full"), f"{out}/labels"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tillsight.config import ScoreRules
 from tillsight.functions.money import money, sum_decimals
 from tillsight.operators.lines import window_condition, with_line_values
-from tillsight.sources.sinks import read_back, replace_partitions
-from tillsight.streaming.line_store import LineStore, path_exists
+from tillsight.sources.sinks import path_exists, read_back, replace_partitions
+from tillsight.streaming.line_store import LineStore
 
 RECEIPTS_SCHEMA = "customer_id bigint, transaction_id bigint, batch bigint"
 DAILY_SCHEMA = ("day date, branch int, net_sales double, receipts bigint, customers bigint, lines bigint, "

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.sources.schemas import LINE_IDENTITY, TRX_LINES
-from tillsight.sources.sinks import replace_partitions
+from tillsight.sources.sinks import path_exists, replace_partitions
 
 STORE_SCHEMA = T.StructType(list(TRX_LINES.fields) + [
     T.StructField("month", T.DateType()),
@@ -40,13 +40,6 @@ def line_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parque
     return reader.parquet(source_dir)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 class LineStore:
     """Distinct lines delivered so far, partitioned by line month and batch id."""
 

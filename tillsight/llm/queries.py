@@ -16,10 +16,13 @@ from tillsight.llm.lm_scoring import score_cross_entropy
 from tillsight.llm.metric_tree import scaled_components, top_products
 from tillsight.llm.mixing import mix_sources
 from tillsight.llm.near_dedup import near_duplicates
+from tillsight.llm.phrases import mine_phrases
 from tillsight.llm.pieces import encode_and_verify, load_codec
 from tillsight.llm.sharding import assign_shards
 from tillsight.llm.toxicity import score_toxicity, train_toxicity
+from tillsight.llm.warc import page_number, read_archives, write_archives
 from tillsight.operators.joins import bounded_broadcast
+from tillsight.session import new_run_dir
 
 SHARDS = 8
 NEIGHBOURS = 5
@@ -91,3 +94,20 @@ def document_quality_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it stays."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it comes back from the web archives that it was written to."""
+    archives = f"{new_run_dir(spark, 'web-archives')}/archives"
+    write_archives(read_table(spark, data_dir, "pages"), archives)
+    # The digest of a payload is that of the bytes read; a revisit has the one that it was stored with.
+    digest = F.coalesce(F.sha2("payload", 256), F.col("payload_digest"))
+    length = F.coalesce(F.octet_length("payload").cast("long"), F.col("payload_bytes"))
+    return read_archives(spark, archives).select(
+        page_number(F.col("record_id")).alias("page_id"), length.alias("payload_bytes"), digest.alias("payload_digest"), "record_type",
+        page_number(F.col("refers_to")).alias("refers_to"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collocations of every language."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))

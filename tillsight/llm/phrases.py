@@ -22,8 +22,9 @@ is ``und``.  Other columns are ignored.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,9 @@ SAMPLE_PARTS = 16
 # Distinct phrases that a task holds before it hands them on.
 HELD = 1_000_000
 FILTER_BITS = 26
+# Examples of phrases are looked for in the first sixteenth of the documents, then up to a quarter, then in the rest.
+EXAMPLE_PARTS = (1, 4, 16)
+RANKING_PARTS = 64
 _SLICE_BITS = 19
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -169,43 +173,84 @@ def frequent_phrases(docs: DataFrame, min_count: int, work: Workspace) -> DataFr
     return frequent
 
 
-NAMED = "key long, lang string, phrase string, firsts array<long>, rests array<long>, inner array<long>"
+def examples(docs: DataFrame, wanted: DataFrame, reach: Proposals, describe: Callable[..., list[pa.Array]], columns: str, work: Workspace, name: str) -> DataFrame:
+    """``key`` and the ``columns`` that ``describe`` makes of one place of every ``wanted`` phrase.
 
+    A few documents show most phrases, and only those still missing are looked
+    for in the next ones, so every document is read at most once.
+    """
+    schema, found = f"key long, {columns}", []
+    names = [column.split()[0] for column in schema.split(", ")]
+    part = F.pmod(F.xxhash64(F.lit("example"), "doc_id"), F.lit(EXAMPLE_PARTS[-1]))
+    for first, end in zip((0, *EXAMPLE_PARTS), EXAMPLE_PARTS):
+        shared = docs.sparkSession.sparkContext.broadcast((Proposals.of(wanted), reach))
+
+        def show(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            (missing, reach), seen = shared.value, np.zeros(0, np.uint64)
+            for batch in batches:
+                languages = batch.column("language").to_numpy()
+                for start, stop, data, offsets in text_chunks(batch.column("text")):
+                    words, keys, inside = phrase_keys(data, offsets, languages[start:stop])
+                    langs = batch.column("lang").slice(start, stop - start)
+                    for size in range(2, LONGEST + 1):
+                        places = np.flatnonzero(inside[size] & missing.hold(keys[size]) & _in_reach(reach, keys, size))
+                        new, at = np.unique(keys[size][places], return_index=True)
+                        fresh = ~np.isin(new, seen)
+                        seen = np.concatenate((seen if len(seen) < HELD else seen[:0], new[fresh]))
+                        yield pa.record_batch([pa.array(new[fresh].view(np.int64)), *describe(words, keys, size, places[at[fresh]], langs)], names=names)
+
+        shown = docs.where((part >= first) & (part < end)).select("text", "lang", "language").mapInArrow(show, schema)
+        shown = shown.groupBy("key").agg(*[F.first(c).alias(c) for c in names[1:]]).join(wanted.select("key"), "key", "left_semi")
+        found.append(work.keep(shown, f"{name}-{first}"))
+        wanted = work.keep(wanted.select("key").join(found[-1], "key", "left_anti"), f"{name}-missing-{first}")
+        if wanted.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
 
-def name_phrases(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The words of the frequent phrases, and the numbers of their parts.
 
-    ``firsts`` and ``rests`` are the two parts at each cut, ``inner`` all shorter
-    phrases of at least two words inside.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(Proposals.of(frequent))
+def _parts(words: Words, keys: list[np.ndarray], size: int, at: np.ndarray, langs: pa.Array) -> list[pa.Array]:
+    """The number of each phrase's language, and those of its first and last words for every cut."""
+    borders = np.arange(0, len(at) * (size - 1) + 1, size - 1, dtype=np.int32)
+    lists = lambda columns: pa.ListArray.from_arrays(borders, np.stack(columns, 1).view(np.int64).ravel())
+    return [pa.array(keys[0][at].view(np.int64)), lists([keys[k][at] for k in range(1, size)]), lists([keys[size - k][at + k] for k in range(1, size)])]
+
+
+def _spelling(words: Words, keys: list[np.ndarray], size: int, at: np.ndarray, langs: pa.Array) -> list[pa.Array]:
+    """The language and the words of each phrase."""
+    spelled = [b" ".join(words.data[words.starts[j]:words.ends[j]].tobytes() for j in range(i, i + size)).decode() for i in at.tolist()]
+    return [langs.take(pa.array(np.searchsorted(words.bounds, at, side="right") - 1)), pa.array(spelled, pa.string())]
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
-        for batch in batches:
-            languages, names = batch.column("language").to_numpy(), batch.column("lang")
-            for first, end, data, offsets in text_chunks(batch.column("text")):
-                words, keys, inside = phrase_keys(data, offsets, languages[first:end])
-                text, out = words.texts(), []
-                for size in range(2, LONGEST + 1):
-                    places = np.flatnonzero(inside[size] & shared.value.hold(keys[size]))
-                    found, at = np.unique(keys[size][places], return_index=True)
-                    fresh = ~np.isin(found, seen)
-                    for i in places[at[fresh]].tolist():
-                        part = lambda a, b: int(keys[b - a][i + a].view(np.int64))
-                        phrase = b" ".join(words.data[words.starts[j]:words.ends[j]].tobytes() for j in range(i, i + size)).decode()
-                        out.append((part(0, size), names[first + int(text[i])].as_py(), phrase, [part(0, k) for k in range(1, size)], [part(k, size) for k in range(1, size)],
-                                    [part(a, b) for a in range(size) for b in range(a + 2, size + 1) if b - a < size]))
-                    seen = np.concatenate((seen if len(seen) < HELD else seen[:0], found[fresh]))
-                yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*out) if out else [[]] * 6, _NAMED_TYPES)], names=_NAMED_COLUMNS)
 
-    frequent_keys = frequent.select("key")
-    named = docs.select("text", "lang", "language").mapInArrow(name, NAMED)
-    return named.groupBy("key").agg(*[F.first(c).alias(c) for c in _NAMED_COLUMNS[1:]]).join(frequent_keys, "key", "left_semi")
+def score_phrases(parts: DataFrame, frequent: DataFrame, covered_percent: int) -> DataFrame:
+    """``key, language, a, l, r, score`` of the phrases that no longer one covers."""
+    exact = lambda column: F.col(column).cast("decimal(20,0)")
+    places = lambda key, n: frequent.select(F.col("key").alias(key), F.col("n").alias(n))
+    counted = parts.join(places("key", "a"), "key")
+    cuts = counted.select("key", "a", F.posexplode(F.arrays_zip("firsts", "rests")).alias("cut", "parts")) \
+                  .select("key", "a", "cut", F.col("parts.firsts").alias("first"), F.col("parts.rests").alias("rest")) \
+                  .join(places("first", "l"), "first").join(places("rest", "r"), "rest") \
+                  .withColumn("all", exact("l") + exact("r")).withColumn("times", exact("a") * 2_000_000).withColumn("score", F.expr("times div all").cast("long"))
+    lowest = cuts.groupBy("key").agg(F.min(F.struct("score", "cut", "l", "r")).alias("lowest"))
+    # Of all longer phrases around a phrase, one with a single word more has the most places.
+    around = counted.select(F.explode(F.array(F.element_at("firsts", -1), F.element_at("rests", 1))).alias("key"), "a").groupBy("key").agg(F.max("a").alias("around"))
+    return counted.join(around, "key", "left").where(F.coalesce(exact("around") * 100 < exact("a") * covered_percent, F.lit(True))) \
+                  .join(lowest, "key").select("key", "language", "a", "lowest.l", "lowest.r", "lowest.score")
+
+
+def _ranked(rows: DataFrame, group: str, rank: Column, order: list[Column], top: int) -> DataFrame:
+    """The rows ranked up to ``top`` in their part of a ``group``; a group is dealt to parts, so no task holds all of it."""
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(RANKING_PARTS)))
+    return dealt.withColumn("place", rank.over(Window.partitionBy(group, "part").orderBy(*order))).where(F.col("place") <= top).drop("part", "place")
 
 
-_NAMED_COLUMNS = ["key", "lang", "phrase", "firsts", "rests", "inner"]
-_NAMED_TYPES = [pa.int64(), pa.string(), pa.string(), *[pa.list_(pa.int64())] * 3]
+def leading(scored: DataFrame, top: int, work: Workspace) -> DataFrame:
+    """The ``top`` phrases of each language by score and places, with all that equal the last of them."""
+    order = [F.desc("score"), F.desc("a")]
+    near = work.keep(_ranked(scored, "language", F.rank(), order, top), "near")
+    levels = near.groupBy("language", "score", "a").agg(F.count("*").alias("n"))
+    better = F.sum("n").over(Window.partitionBy("language").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    levels = levels.withColumn("better", F.coalesce(better, F.lit(0))).where(F.col("better") < top)
+    return near.join(levels.select("language", "score", "a"), ["language", "score", "a"])
 
 
 def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = 2000, covered_percent: int = 80) -> DataFrame:
@@ -221,19 +266,13 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = 2000, c
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = docs.select("doc_id", "text", lang.alias("lang"), language_key(lang).alias("language"))
     frequent = work.keep(frequent_phrases(texts, min_count, work), "frequent")
-    size = F.col("key").bitwiseAND(7)
-    named = work.keep(name_phrases(texts, frequent.where(size >= 2)).join(frequent, "key").withColumnRenamed("n", "a"), "named")
-
-    exact = lambda column: F.col(column).cast("decimal(20,0)")
-    places = lambda key, n: frequent.select(F.col("key").alias(key), F.col("n").alias(n))
-    cuts = named.select("key", "a", F.posexplode(F.arrays_zip("firsts", "rests")).alias("cut", "parts")) \
-                .select("key", "a", "cut", F.col("parts.firsts").alias("first"), F.col("parts.rests").alias("rest")) \
-                .join(places("first", "l"), "first").join(places("rest", "r"), "rest") \
-                .withColumn("all", exact("l") + exact("r")).withColumn("times", exact("a") * 2_000_000).withColumn("score", F.expr("times div all").cast("long"))
-    lowest = cuts.groupBy("key").agg(F.min(F.struct("score", "cut", "l", "r")).alias("lowest"))
-    around = named.select(F.explode("inner").alias("key"), "a").groupBy("key").agg(F.max("a").alias("around"))
-    scored = named.join(around, "key", "left").where(F.coalesce(exact("around") * 100 < exact("a") * covered_percent, F.lit(True))) \
-                  .join(lowest, "key").withColumn("language", language_key(F.col("lang"))).join(places("language", "n"), "language")
-    best = Window.partitionBy("lang").orderBy(F.desc("lowest.score"), F.desc("a"), "phrase")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top) \
-                 .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "lowest.l", "lowest.r", "n", "lowest.score")
+    reach = Proposals.of(frequent)
+    parts = examples(texts, frequent.where(F.col("key").bitwiseAND(7) >= 2), reach, _parts, "language long, firsts array<long>, rests array<long>", work, "parts")
+    chosen = work.keep(leading(score_phrases(parts, frequent, covered_percent), top, work), "chosen")
+    spelled = examples(texts, chosen, reach, _spelling, "lang string, phrase string", work, "spelled")
+
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    words = frequent.select(F.col("key").alias("language"), "n")
+    best = _ranked(chosen.join(spelled, "key").join(words, "language"), "lang", F.row_number(), order, top)
+    return best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top) \
+               .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

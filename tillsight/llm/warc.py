@@ -135,7 +135,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     that it refers to.
     """
     work = Workspace(spark, "archive-records")
-    pieces = work.keep(candidate_pieces(spark, path), "pieces")
+    pieces = work.keep(candidate_pieces(spark, path), "pieces", compression="zstd")
     proposed = work.keep(proposed_successors(pieces), "candidates")
 
     starts = proposed.select("file", F.col("at").alias("next"), F.lit(True).alias("met"))

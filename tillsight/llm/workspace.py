@@ -19,8 +19,8 @@ class Workspace:
         self.spark = spark
         self.path = new_run_dir(spark, job)
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{self.path}/{name}")
+    def keep(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+        df.write.parquet(f"{self.path}/{name}", compression=compression)
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
     def drop(self, name: str) -> None:

@@ -1,11 +1,13 @@
 """Source mixing: targets by stepwise sharing, words taken near them."""
 
+import math
 import re
 from collections import defaultdict
 
 import pytest
 
-from tillsight.llm.mixing import mix_sources
+from tillsight.llm.mixing import balance, mix_sources
+from tillsight.llm.workspace import Workspace
 
 SCHEMA = "doc_id long, text string, source string, size string, target int"
 
@@ -53,3 +55,17 @@ def test_odd_tables(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     one = mix_sources(spark.createDataFrame([(None, "a b", None, "x", 1), (None, "a b", None, "x", 1), (1, " ", None, "x", 1)], SCHEMA)).collect()
     assert sorted(r.taken for r in one) == [0, 2, 2]
+
+
+@pytest.mark.parametrize("share", [2.9999, 0.0001])
+def test_targets_near_the_ends_are_met(spark, share):
+    """Many one-word texts beside very long ones, which need tilts far apart."""
+    sizes = [(1, 300), (20_000, 15), (500_000, 2)]
+    schema = "source string, size long, n long"
+    total = sum(size * n for size, n in sizes)
+    lengths = spark.createDataFrame([("a", *row) for row in sizes] + [("b", 7, 10)], schema)
+    targets = spark.createDataFrame([("a", total, total * share), ("b", 70, 75.0)], "source string, source_size long, target double")
+    tilts = {r.source: r for r in balance(lengths, targets, Workspace(spark, "test")).collect()}
+    taken = lambda source, rows: sum(3 / (1 + 2 * math.exp(min(-tilts[source].tilt * size / tilts[source].mean_size, 700))) * size * n for size, n in rows)
+    assert taken("a", sizes) == pytest.approx(total * share, rel=2e-4)
+    assert taken("b", [(7, 10)]) == pytest.approx(75, rel=2e-4)

@@ -10,8 +10,10 @@ document once, while the source's words meet its target.  The solution tilts
 the odds of a document exponentially in its length, by one dual variable per
 source.  Newton steps solve the convex dual for all sources at once; each step
 is one aggregation over the counts of documents by source and length, which
-hold all that the rates depend on.  A step that leaves the interval known to
-hold the solution is replaced by halving it.
+hold all that the rates depend on.  The interval known to hold the solution is
+kept as well: until it has both ends, steps at most double the tilt, and a step
+that leaves it, or follows one that gained little, is replaced by halving it.
+So every target between nothing and ``MAX_REPEATS`` times the source is met.
 
 Rates become whole copies by carrying the rounding error from the longest
 documents of a source to the shortest, so the words taken miss the target by no
@@ -37,7 +39,9 @@ from tillsight.llm.workspace import Workspace
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 TOLERANCE = 1e-4
-MAX_STEPS = 60
+FIRST_STEP = 8.0
+# Doubling and halving end long before; it only keeps an error in the data from running on.
+MAX_STEPS = 300
 
 
 def word_count(text: Column) -> Column:
@@ -83,21 +87,25 @@ def balance(sizes: DataFrame, targets: DataFrame, work: Workspace) -> DataFrame:
                        .select("s.source", "size", "n", "target", "source_size"), "lengths")
     means = scaled.groupBy("source").agg((F.first("source_size") / F.sum("n")).alias("mean_size"), F.first("target").alias("target"))
     state = work.keep(means.select("source", "mean_size", "target", F.lit(0.0).alias("tilt"), F.lit(float("-inf")).alias("low"),
-                                   F.lit(float("inf")).alias("high"), F.lit(False).alias("met")), "tilts-0")
+                                   F.lit(float("inf")).alias("high"), F.lit(float("inf")).alias("gap"), F.lit(False).alias("met")), "tilts-0")
     for step in range(1, MAX_STEPS + 1):
         taken = rate(F.col("t.tilt"), F.col("size") / F.col("mean_size"))
         slope = taken * (1 - taken / MAX_REPEATS) * F.col("size") / F.col("mean_size")
         sums = scaled.alias("s").join(state.alias("t"), same).groupBy("t.source").agg(
             F.sum(taken * F.col("size") * F.col("n")).alias("words"), F.sum(slope * F.col("size") * F.col("n")).alias("slope"),
-            *[F.first(f"t.{c}").alias(c) for c in ("mean_size", "target", "tilt", "low", "high")])
+            *[F.first(f"t.{c}").alias(c) for c in ("mean_size", "target", "tilt", "low", "high", "gap")])
         gap = F.col("target") - F.col("words")
-        moved = sums.withColumn("met", F.abs(gap) <= TOLERANCE * F.col("target")) \
-                    .withColumn("low", F.when(gap > 0, F.col("tilt")).otherwise(F.col("low"))) \
-                    .withColumn("high", F.when(gap < 0, F.col("tilt")).otherwise(F.col("high"))) \
-                    .withColumn("newton", F.col("tilt") + F.least(F.greatest(F.try_divide(gap, F.col("slope")), F.lit(-8.0)), F.lit(8.0)))
-        inside = (F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high"))
-        tilt = F.when(F.col("met"), F.col("tilt")).when(inside, F.col("newton")).otherwise((F.col("low") + F.col("high")) / 2)
-        state = work.keep(moved.select("source", "mean_size", "target", tilt.alias("tilt"), "low", "high", "met"), f"tilts-{step}")
+        moved = sums.withColumn("gained", F.abs(gap) <= F.abs("gap") / 2).withColumn("gap", gap) \
+                    .withColumn("met", F.abs("gap") <= TOLERANCE * F.col("target")) \
+                    .withColumn("low", F.when(F.col("gap") > 0, F.col("tilt")).otherwise(F.col("low"))) \
+                    .withColumn("high", F.when(F.col("gap") < 0, F.col("tilt")).otherwise(F.col("high"))) \
+                    .withColumn("newton", F.col("tilt") + F.try_divide("gap", "slope"))
+        far = F.abs("tilt") + FIRST_STEP
+        useful = F.col("gained") & F.col("newton").between(F.col("tilt") - far, F.col("tilt") + far) & (F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high"))
+        enclosed = (F.col("low") > float("-inf")) & (F.col("high") < float("inf"))
+        tilt = F.when(F.col("met"), F.col("tilt")).when(useful, F.col("newton")).when(enclosed, (F.col("low") + F.col("high")) / 2) \
+                .otherwise(F.col("tilt") + F.signum("gap") * far)
+        state = work.keep(moved.select("source", "mean_size", "target", tilt.alias("tilt"), "low", "high", "gap", "met"), f"tilts-{step}")
         if state.filter("not met").isEmpty():
             return state.select("source", "mean_size", "tilt")
     raise RuntimeError(f"no balance after {MAX_STEPS} steps")

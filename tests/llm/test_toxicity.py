@@ -60,6 +60,18 @@ def test_scores_and_spans(spark):
     assert [tuple(s) for s in out[1003].spans] == [(2, 9)]
 
 
+def test_a_passage_far_from_the_first_is_learned(spark):
+    """Both words are made up; in training they always stand together, 600 words apart."""
+    rng = random.Random(7)
+    plain = lambda n: rng.choices([f"w{chr(97 + i % 26)}{i}" for i in range(900)], k=n)
+    rows = [(i, " ".join([*plain(50), "grumblo", *plain(600), "snarfel", *plain(50)] if i % 4 == 0 else plain(700))) for i in range(400)]
+    rows += [(1000, " ".join([*plain(40), "snarfel"])), (1001, " ".join([*plain(40), "grumblo"])), (1002, " ".join(plain(41)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    out = {r.doc_id: r for r in score_toxicity(docs, train_toxicity(docs, labels, F.lit(True))).collect()}
+    assert [len(out[i].spans) for i in (0, 1, 1000, 1001, 1002)] == [2, 0, 1, 1, 0]
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = train_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"), F.lit(True))

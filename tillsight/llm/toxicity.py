@@ -9,8 +9,14 @@ probability.  A logistic curve over a document's expected number of toxic
 tokens, its highest marginal and its length, fitted to the document labels,
 turns them into the document's score.
 
-Training reads at most ``TRAINING_DOCS`` labelled documents per label, chosen
-by a hash; scoring reads every whole text in one scan, without a shuffle.
+Training takes about ``TRAINING_DOCS`` labelled documents per label, chosen by a
+hash and stored, so the corpus is read once for them.  Of texts that are nearly
+equal one counts, else the words of a toxic text with many copies would look
+toxic themselves.  The whole texts are cut
+into runs of ``RUN_TOKENS`` tokens.  The chain learns from about
+``TRAINING_RUNS`` runs of each of three kinds, again chosen by a hash: those that
+hold a toxic token, those that only hold words common in toxic documents, and
+all others.  Scoring reads every whole text in one scan, without a shuffle.
 
 A text without words (null, empty or punctuation) scores 0.  Labels that are
 null are left out; several labels of one document count as toxic if any is.
@@ -21,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +35,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.chain import chain_marginals, fit_chain
+from tillsight.llm.shingles import shingle_sets, superminhash
 from tillsight.llm.words import ALNUM, Words, split_words, text_chunks
+from tillsight.llm.workspace import Workspace
 
-# Labelled documents per label that training reads, and tokens per document that the chain learns from.
+# Labelled documents per label that training reads, and runs of tokens of each kind that the chain learns from.
 TRAINING_DOCS = 3_000
-TRAINING_TOKENS = 80
+TRAINING_RUNS = 6_000
+RUN_TOKENS = 80
 BINS = 2 ** 18
 # A feature marks tokens as toxic if toxic documents hold it this many times as often (as a logarithm),
 # and if chance would hardly do so (twice the log-likelihood ratio).
@@ -40,6 +50,9 @@ MIN_LOG_ODDS = 2.5
 MIN_EVIDENCE = 20.0
 PREFIXES = (5, 6, 7, 8)
 FAINT = 0.1
+MINIMA = 4
+_MINIMA_COLUMNS = [f"minimum_{i}" for i in range(MINIMA)]
+CLEAN_RUN, DOUBTFUL_RUN, TOXIC_RUN = range(3)
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -91,6 +104,23 @@ def score_texts(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iter
                                   names=[*rows.schema.names, "score", "spans"])
 
 
+def _with_minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the minimum hashes of each text's shingles, which texts that are nearly equal share."""
+    for batch in batches:
+        for first, end, data, offsets in text_chunks(batch.column("text")):
+            minima = superminhash(*shingle_sets(data, offsets), ranks=MINIMA)
+            rows = batch.slice(first, end - first)
+            yield pa.record_batch([*rows.columns, *(pa.array(m.astype(np.int64)) for m in minima.T)], names=[*rows.schema.names, *_MINIMA_COLUMNS])
+
+
+def without_copies(sample: DataFrame) -> DataFrame:
+    """One of the texts of a label that share a minimum hash, for each of the hashes in turn."""
+    rows = sample.mapInArrow(_with_minima, "text string, toxic int, " + ", ".join(f"{c} long" for c in _MINIMA_COLUMNS))
+    for column in _MINIMA_COLUMNS:
+        rows = rows.groupBy("toxic", column).agg(F.min_by(F.struct(*[c for c in rows.columns if c not in ("toxic", column)]), F.xxhash64("text")).alias("row")).select("toxic", "row.*")
+    return rows.select("text", "toxic")
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each feature, the toxic and clean documents that hold it."""
     counts = np.zeros((2, BINS), np.int64)
@@ -106,23 +136,24 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], names=["feature", "clean", "toxic"])
 
 
-def _tagged_tokens(batches: Iterator[pa.RecordBatch], odds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A run of tokens from each document, around its most toxic one, with features and tags."""
+def _tagged_runs(batches: Iterator[pa.RecordBatch], odds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """All runs of tokens of the documents, with features and tags."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy()
         for first, end, data, offsets in text_chunks(batch.column("text")):
             words = split_words(data, offsets, ALNUM)
-            features = token_features(words)
-            strength = odds[features].max(1) if len(features) else np.zeros(0)
-            out = []
-            for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-                if a < b:
-                    top = a + int(np.argmax(strength[a:b]))
-                    start = max(a, min(top - TRAINING_TOKENS // 2, b - TRAINING_TOKENS))
-                    part = slice(start, min(b, start + TRAINING_TOKENS))
-                    tags = (strength[part] > MIN_LOG_ODDS) & (toxic[first + i] == 1)
-                    out.append((features[part].astype(np.int32).tobytes(), tags.astype(np.int8).tobytes()))
-            yield pa.record_batch([pa.array([x[0] for x in out], pa.binary()), pa.array([x[1] for x in out], pa.binary())], names=["features", "tags"])
+            features = token_features(words).astype(np.int32)
+            strength = odds[features].max(1)
+            tags = ((strength > MIN_LOG_ODDS) & (toxic[first:end] == 1)[words.texts()]).astype(np.int8)
+            kind = np.where(tags, TOXIC_RUN, np.where(strength > 0, DOUBTFUL_RUN, CLEAN_RUN))
+            runs = [(i, min(i + RUN_TOKENS, b)) for a, b in zip(words.bounds[:-1], words.bounds[1:]) for i in range(a, b, RUN_TOKENS)]
+            yield pa.record_batch([pa.array([x[i:j].tobytes() for i, j in runs], pa.binary()) for x in (features, tags)]
+                                  + [pa.array([int(kind[i:j].max()) for i, j in runs], pa.int32())], names=["features", "tags", "kind"])
+
+
+def _hashed_share(total: int, wanted: int, *columns: str) -> Column:
+    """Chooses about ``wanted`` of ``total`` rows by a hash of ``columns``, or all if there are fewer."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < F.lit(wanted / max(total, 1) * 1_000_000)
 
 
 def toxic_log_odds(clean: np.ndarray, toxic: np.ndarray, all_clean: int, all_toxic: int) -> np.ndarray:
@@ -153,17 +184,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Toxici
     totals = dict(known.groupBy("toxic").count().collect())
     if len(totals) < 2:
         return None
-    share = F.when(F.col("toxic") == 1, F.lit(TRAINING_DOCS / totals[1])).otherwise(F.lit(TRAINING_DOCS / totals[0]))
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    chosen = known.filter(F.when(F.col("toxic") == 1, _hashed_share(totals[1], TRAINING_DOCS, "doc_id")).otherwise(_hashed_share(totals[0], TRAINING_DOCS, "doc_id")))
+    work = Workspace(docs.sparkSession, "toxicity")
+    sample = work.keep(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
+    sample = work.keep(without_copies(sample), "sample")
 
     counts = sample.mapInArrow(_document_counts, "feature long, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
-    used = {k: min(TRAINING_DOCS, n) for k, n in totals.items()}
+    used = dict(sample.groupBy("toxic").count().collect())
+    if len(used) < 2:
+        return None
     odds = np.full(BINS, -np.inf)
     odds[counts.feature] = toxic_log_odds(counts.clean.to_numpy(), counts.toxic.to_numpy(), used[0], used[1])
 
-    tagged = sample.mapInArrow(lambda batches: _tagged_tokens(batches, odds), "features binary, tags binary").toPandas()
-    tagged = tagged.sort_values(["features", "tags"])
+    runs = work.keep(sample.mapInArrow(lambda batches: _tagged_runs(batches, odds), "features binary, tags binary, kind int"), "runs")
+    wanted = [runs.filter(F.col("kind") == kind).filter(_hashed_share(n, TRAINING_RUNS, "features")) for kind, n in runs.groupBy("kind").count().collect()]
+    tagged = reduce(DataFrame.union, wanted, runs.limit(0)).select("features", "tags").toPandas().sort_values(["features", "tags"])
     tags = np.frombuffer(b"".join(tagged.tags), np.int8).astype(np.int64)
     features = np.frombuffer(b"".join(tagged.features), np.int32).reshape(len(tags), -1)
     emission, chain = fit_chain(features, tags, tagged.tags.str.len().to_numpy(), BINS)

@@ -1,4 +1,4 @@
-"""Cross-entropy difference against plain counting, by both ways of looking losses up."""
+"""Cross-entropy difference against plain counting, with few and many frequent pairs."""
 
 import math
 import random
@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from tillsight.llm import lm_scoring
 from tillsight.llm.lm_scoring import SMOOTHING, score_cross_entropy
 
 SINGLE = "\u3000-\u9fff\U00010000-\U0010ffff"
@@ -18,40 +19,50 @@ def pairs(text):
     return list(zip(["", *words], [*words, ""])) if words else []
 
 
+def shape(word):
+    return frozenset("a" if c in "abcdefghijklmnopqrstuvwxyz" else "A" if c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else "0" if c in "0123456789" else "é" if c > "\x7f" else "!" for c in word)
+
+
 def losses(rows):
-    """Mean losses per text, from counts in dictionaries."""
-    known = [Counter(), Counter()]
-    for _, text, target in rows:
-        for pair in pairs(text):
-            known[0][pair] += 1
-            known[1][pair] += bool(target)
-    total = [sum(k.values()) for k in known]
-    words, after = [Counter(), Counter()], [Counter(), Counter()]
-    for which in (0, 1):
-        for (_, w), n in known[which].items():
-            words[which][w] += n
-    often = {w for w, n in words[0].items() if n > 1}
-    once = [sum(n for w, n in words[which].items() if w not in often) for which in (0, 1)]
-    often_pairs = {pair for pair, n in known[0].items() if n > 1}
-    for which in (0, 1):
-        for pair in often_pairs:
-            after[which][pair[0]] += known[which][pair]
-
-    def loss(pair, which):
-        by = 1 if which else total[1] / total[0]
-        alone = ((words[which][pair[1]] if pair[1] in often else once[which]) * by + SMOOTHING / (len(often) + 1)) / (total[1] + SMOOTHING)
-        return -math.log(((known[which][pair] * by if pair in often_pairs else 0) + SMOOTHING * alone) / (after[which][pair[0]] * by + SMOOTHING))
-
-    return {i: tuple(sum(loss(p, which) for p in pairs(t)) / max(len(pairs(t)), 1) for which in (1, 0)) for i, t, _ in rows}
-
-
-@pytest.mark.parametrize("broadcast_grams", [10**6, 0])
-def test_losses(spark, broadcast_grams):
+    """Mean losses per text, from counts in all other target texts and in all other places."""
+    counts = [[Counter(pairs(text)) if target or everywhere else Counter() for _, text, target in rows] for everywhere in (0, 1)]
+    everything = [sum(c, Counter()) for c in counts]
+    total = [sum(k.values()) for k in everything]
+    vocabulary = len({w for _, w in everything[1]}) + 1
+    ends = lambda counted: Counter({w: sum(n for (_, v), n in counted.items() if v == w) for w in {v for _, v in counted}})
+    words = [ends(k) for k in everything]
+    shapes = [Counter() for _ in words]
+    for k, of_shape in zip(words, shapes):
+        for w, n in k.items():
+            of_shape[shape(w)] += n
+    out = {}
+    for at, (i, text, _) in enumerate(rows):
+        means = []
+        for which in (0, 1):
+            by, own = total[0] / total[which], counts[which][at]
+            own_words = ends(own)
+            word = lambda w: (words[which][w] - (1 if which else own_words[w])) * by
+            alike = lambda w: (shapes[which][shape(w)] + 1) / (total[which] + 32)
+            chance = lambda w: (word(w) + SMOOTHING * alike(w) / vocabulary) / (total[0] + SMOOTHING)
+            of = lambda pair: (everything[which][pair] - (1 if which else own[pair])) * by
+            # A border ends a text as often as one begins it.
+            means.append(sum(math.log(word(a) + SMOOTHING) - math.log(of((a, b)) + SMOOTHING * chance(b)) for a, b in pairs(text)) / max(len(pairs(text)), 1))
+        out[i] = tuple(means)
+    return out
+
+
+@pytest.mark.parametrize("frequent_share,part_words,packed", [(100_000, 2_000_000, 4_000_000), (40, 50, 300), (1, 100, 100)])
+def test_losses(spark, monkeypatch, frequent_share, part_words, packed):
+    monkeypatch.setattr(lm_scoring, "FREQUENT_SHARE", frequent_share)
+    monkeypatch.setattr(lm_scoring, "PART_WORDS", part_words)
+    monkeypatch.setattr(lm_scoring, "PACKED_BYTES", packed)
+    monkeypatch.setattr(lm_scoring, "SAMPLE_PARTS", 1)
+    monkeypatch.setattr(lm_scoring, "MIN_SAMPLED", 2)
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choices(["ab", "cé,", "A\n", "語a語"] if i % 3 else ["x", "yz", "Zx."], k=rng.randint(1, 30))), i % 3 == 0 and i < 20) for i in range(40)]
     rows += [(50, None, True), (51, "", False), (52, "new\0 text", None), (53, "a" * 50_000, False), (54, " \t", True), (55, "字😀字😀 x", False)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, target boolean, gram string")
-    out, want = score_cross_entropy(docs, broadcast_grams).collect(), losses(rows)
+    out, want = score_cross_entropy(docs).collect(), losses(rows)
     assert len(out) == len(rows)
     for r in out:
         assert (r.target_loss, r.background_loss) == pytest.approx(want[r.doc_id]) and r.difference == pytest.approx(r.target_loss - r.background_loss)

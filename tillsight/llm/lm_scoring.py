@@ -2,58 +2,73 @@
 
 Both models predict each word from the one before it, with the same vocabulary
 and the same smoothing: counts of word pairs are interpolated with those of
-words.  The background is the whole corpus, the target a chosen part of it.
+words, and these with those of word shapes (capitals, small letters, digits,
+letters beyond ASCII, signs).  So even a word that no other document holds says
+whether its like belongs to the target.  The background is the whole corpus, the target a chosen part of it.
 Background counts are scaled down to the target's number of words, which matches
-the two in how strongly smoothing acts.
+the two in how strongly smoothing acts.  The target never knows the document
+that it scores: a target text's own words and pairs are taken off its counts
+first, so all texts are judged alike.  In the background, which holds every text,
+each place of a word is judged by all other places, so a new word tells nothing
+there, while a text that repeats itself is further from the target.
 
 Words are runs of letters and digits, runs of other signs, and line breaks;
 case counts.  In scripts written without spaces, each character is a word.  A
-border before the first word and after the last one counts as a word too.
-
-A word or pair that stands only once in the corpus tells nothing about any other
-document.  So such words share one entry, and such pairs are left to the
-smoothing.  Words are numbered by 32-bit hashes: among ten million different
-ones, about one in 400 shares its number.
+border before the first word and after the last one counts as a word too.  Words
+are numbered by 31-bit hashes: among ten million different ones, about one in
+200 shares its number.
 
 A document's score is the mean per word of ``target loss - background loss`` in
 nats: the lower, the more it resembles the target.
 
-The loss of a pair is a part for its words plus, if the pair is known, a
-correction.  So the loss of a text is a sum over one table, which grows with the
-corpus.  While it has at most ``BROADCAST_GRAMS`` rows, tasks look losses up in a
-broadcast copy; beyond that the words and pairs of the documents are joined to
-it.  Both give the same scores.
+Counts and documents meet in one shuffle, at every size.  Each document sends its
+distinct pairs, packed, to the part that counts their second word; that part
+knows all counts that the losses need, and sends back one sum per document.  So
+no task holds the whole table of pairs.  Very frequent words and pairs, which
+would fill a part, are counted before; a frequent word's pairs are dealt
+to all parts, and a frequent pair's loss is added where the document is read.
 
 A text without words (null, empty or white space) has losses of 0, as has every
-text if the target has no words.
+text if the target has no words.  Other columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.words import ALNUM, SPACED, Words, text_chunks
+from tillsight.llm.words import ALNUM, SPACED, Words, mix, text_chunks
 from tillsight.llm.workspace import Workspace
 
 SMOOTHING = 2.0
-# At 16 bytes a row, a quarter of a gigabyte.
-BROADCAST_GRAMS = 16_000_000
-# Distinct pairs that a counting task holds before it hands them on.
-HELD_GRAMS = 500_000
-
-# Words have numbers from 2 up to WORD_MASK; a pair is ``first << 32 | second``, and 0 stands for all words.
+# Words and pairs are frequent if they make up more than one in so many; one row in SAMPLE_PARTS tells which they are.
+FREQUENT_SHARE = 100_000
+SAMPLE_PARTS = 64
+MIN_SAMPLED = 30
+# Words of the corpus per part, and bytes of text that are packed together.
+PART_WORDS = 2_000_000
+PACKED_BYTES = 4_000_000
+# The vocabulary's size is told by its lowest word numbers.
+LOWEST_WORDS = 1024
+
+# Words have positive numbers of WORD_BITS; a pair is ``first << 32 | second``, 0 stands for all words.
 BORDER = 1
+WORD_BITS = 31
 WORD_MASK = 2**32 - 1
 
 _BYTES = np.arange(256)
 _SINGLE = 3
 _KINDS = np.where((_BYTES >= 0xE3) & (_BYTES <= 0xE9) | (_BYTES >= 0xF0), _SINGLE, np.where(ALNUM | (_BYTES >= 65) & (_BYTES <= 90), 1, np.where(SPACED, 2, 0))).astype(np.uint8)
 _KINDS[10] = 4
+# One bit for each sort of character in a word; a border has none.
+_SORTS = np.select([(_BYTES >= 97) & (_BYTES <= 122), (_BYTES >= 65) & (_BYTES <= 90), (_BYTES >= 48) & (_BYTES <= 57), _BYTES >= 128], [1, 2, 4, 8], 16).astype(np.uint8)
+SHAPES = 32
 
 
 def split_tokens(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -73,126 +88,187 @@ def split_tokens(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, starts, borders[1:][inside], np.searchsorted(starts, offsets))
 
 
-def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of neighbouring words, borders included, and where those of each text begin and end."""
+def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of neighbouring words, borders included, the shapes of their second words, and where those of each text begin and end."""
     words = split_tokens(data, offsets)
-    numbers = np.maximum(words.hashes()[0] >> np.uint64(32), np.uint64(BORDER + 1))
+    numbers = np.maximum(words.hashes()[0] >> np.uint64(64 - WORD_BITS), np.uint64(BORDER + 1))
+    spans = np.stack((words.starts, words.ends), 1).ravel()
+    shapes = np.bitwise_or.reduceat(np.append(_SORTS[data], np.uint8(0)), spans)[::2] if len(spans) else np.zeros(0, np.uint8)
     size = words.counts()
-    line = np.append(np.insert(numbers, words.bounds[:-1][size > 0], BORDER), np.uint64(BORDER))
+    filled = words.bounds[:-1][size > 0]
+    line = np.append(np.insert(numbers, filled, BORDER), np.uint64(BORDER))
     pairs = (line[:-1] << np.uint64(32) | line[1:]).view(np.int64)
-    return pairs, np.concatenate(([0], np.cumsum(size + (size > 0))))
+    return pairs, np.append(np.insert(shapes, filled, 0), np.uint8(0))[1:], np.concatenate(([0], np.cumsum(size + (size > 0))))
 
 
-def _summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    found, at = np.unique(keys, return_inverse=True)
-    return found, *(np.bincount(at, c, len(found)) for c in columns)
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return at, table[at] == keys
+
+
+@dataclass(frozen=True)
+class Counts:
+    """What all tasks know: totals, the size of the vocabulary, and the counts of shapes and of the frequent words and pairs."""
+
+    words: int
+    target_words: int
+    vocabulary: float
+    grams: np.ndarray
+    everywhere: np.ndarray
+    in_target: np.ndarray
+    shapes: np.ndarray
+    target_shapes: np.ndarray
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where words or pairs stand among the frequent ones, and whether they do."""
+        return _find(self.grams, grams)
+
+    def losses(self, n: np.ndarray, own: np.ndarray, target: np.ndarray, shape: np.ndarray, pair: tuple[np.ndarray, np.ndarray], word: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+        """Target and background losses of pairs that stand ``n`` times in a document, which holds their second word ``own`` times.
 
+        ``pair`` and ``word`` are counts in the target and everywhere.  Each
+        word stands as often before another one as after one, so its count here also
+        serves the pair that it begins.
+        """
+        out = []
+        for of_pair, of_word, shapes, words, left_out in ((pair[0], word[0], self.target_shapes, self.target_words, (n * target, own * target)), (pair[1], word[1], self.shapes, self.words, (1, 1))):
+            scale, alike = self.target_words / words, (shapes + 1) / (words + SHAPES)
+            of_pair, of_word = (of_pair - left_out[0]) * scale, (of_word - left_out[1]) * scale
+            chance = (of_word + SMOOTHING * alike[shape] / self.vocabulary) / (self.target_words + SMOOTHING)
+            out.append(n * (np.log(of_word + SMOOTHING) - np.log(of_pair + SMOOTHING * chance)))
+        return out
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of pairs, of words and of all words, in all texts and in those marked as target."""
-    held: list[tuple[np.ndarray, ...]] = []
 
-    def merged() -> tuple[np.ndarray, ...]:
-        return _summed(*map(np.concatenate, zip(*held)))
+def _count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of all words and pairs, chunk by chunk."""
+    for batch in batches:
+        for _, _, data, offsets in text_chunks(batch.column("text")):
+            pairs, _, _ = word_pairs(data, offsets)
+            grams, n = np.unique(np.concatenate((pairs, pairs & WORD_MASK)), return_counts=True)
+            yield pa.record_batch([pa.array(grams), pa.array(n)], names=["gram", "n"])
 
-    def rows(pairs, everywhere, target) -> pa.RecordBatch:
-        words = _summed(pairs & WORD_MASK, everywhere, target)
-        columns = zip((pairs, everywhere, target), words, ([0], [everywhere.sum()], [target.sum()]))
-        return pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in columns], names=["gram", "n", "n_target"])
 
+def _count_frequent(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of ``grams`` and of all words (gram 0), counts of shapes, and the lowest word numbers."""
+    counts, shapes, lowest = np.zeros((2, len(grams)), np.int64), np.zeros((2, SHAPES), np.int64), np.zeros(0, np.int64)
     for batch in batches:
         marked = batch.column("target").to_numpy(zero_copy_only=False)
         for first, end, data, offsets in text_chunks(batch.column("text")):
-            pairs, bounds = word_pairs(data, offsets)
-            held.append(_summed(pairs, np.ones(len(pairs)), np.repeat(marked[first:end], np.diff(bounds))))
-            if sum(len(h[0]) for h in held) > HELD_GRAMS:
-                held = [merged()]
-                if len(held[0][0]) > HELD_GRAMS // 2:
-                    yield rows(*held.pop())
-    if held:
-        yield rows(*merged())
-
-
-def gram_losses(docs: DataFrame, work: Workspace) -> DataFrame | None:
-    """``gram, target_loss, background_loss`` for the words and pairs of ``docs(text, target)``; gram 0 stands for words met once.
-
-    None if the target has no words.
-    """
-    counts = work.keep(docs.select("text", "target").mapInArrow(_count, "gram long, n long, n_target long").groupBy("gram")
-                       .agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).filter("n > 1 or gram = 0"), "grams")
-    total = counts.filter("gram = 0").first()
-    if total is None or not total.n_target:
+            pairs, shape, bounds = word_pairs(data, offsets)
+            target, words = np.repeat(marked[first:end], np.diff(bounds)), pairs & WORD_MASK
+            counts[:, 0] += len(pairs), target.sum()
+            for keys in (pairs, words):
+                at, found = _find(grams, keys)
+                for k, chosen in enumerate((found, found & target)):
+                    counts[k] += np.bincount(at[chosen], minlength=len(grams))
+            for k, chosen in enumerate((shape, shape[target])):
+                shapes[k] += np.bincount(chosen, minlength=SHAPES)
+            low = words if len(lowest) < LOWEST_WORDS else words[words < lowest[-1]]
+            lowest = np.unique(np.concatenate((lowest, low)))[:LOWEST_WORDS]
+    for what, numbers, (n, n_target) in (("gram", grams, counts), ("shape", np.arange(SHAPES), shapes), ("lowest", lowest, np.zeros((2, len(lowest)), np.int64))):
+        yield pa.record_batch([pa.array([what] * len(numbers), pa.string()), *map(pa.array, (numbers, n, n_target))], names=["what", "number", "n", "n_target"])
+
+
+def count_frequent(docs: DataFrame, work: Workspace) -> Counts | None:
+    """The exact counts of everything frequent in ``docs(row, text, target)``; None without rows."""
+    sample = work.keep(docs.where(F.col("row") % SAMPLE_PARTS == 0).select("text").mapInArrow(_count_all, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "sample")
+    size = sample.where(F.col("gram") <= WORD_MASK).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    often = sample.where((F.col("n") >= MIN_SAMPLED) & (F.col("n") > size / FREQUENT_SHARE)).select("gram").toArrow()["gram"].to_numpy()
+    grams = np.union1d(often, [0])
+    shared = docs.sparkSession.sparkContext.broadcast(grams)
+    counted = docs.select("text", "target").mapInArrow(lambda batches: _count_frequent(batches, shared.value), "what string, number long, n long, n_target long")
+    counted = work.keep(counted.groupBy("what", "number").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "frequent")
+    lowest = [r.number for r in counted.where("what = 'lowest'").orderBy("number").limit(LOWEST_WORDS).collect()]
+
+    def table(what: str) -> list[np.ndarray]:
+        rows = counted.where(F.col("what") == what).drop("what").orderBy("number").toArrow()
+        return [column.to_numpy() for column in rows.columns]
+
+    grams, everywhere, in_target = table("gram")
+    if not len(grams):
         return None
-    scale = total.n_target / total.n
-    is_word = F.col("gram").between(1, WORD_MASK)
-    known = counts.filter(is_word).agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("n_target"), F.lit(0)).alias("n_target")).first()
-    once = counts.sparkSession.createDataFrame([(0, total.n - known.n, total.n_target - known.n_target)], "word long, n long, n_target long")
-    chance = lambda n: (n + SMOOTHING / (known.words + 1)) / (total.n_target + SMOOTHING)
-    words = counts.filter(is_word).withColumnRenamed("gram", "word").union(once) \
-                  .select("word", chance(F.col("n") * scale).alias("chance"), chance(F.col("n_target")).alias("chance_target"))
-    pairs = counts.filter(~is_word & (F.col("gram") != 0))
-    after = pairs.groupBy(F.shiftrightunsigned("gram", 32).alias("word")).agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    follows = lambda n: F.log(F.coalesce(n, F.lit(0)) + SMOOTHING)
-    of_words = words.join(after, "word", "left").select(
-        F.col("word").alias("gram"), (follows(F.col("n_target")) - F.log(SMOOTHING * F.col("chance_target"))).alias("target_loss"),
-        (follows(F.col("n") * scale) - F.log(SMOOTHING * F.col("chance"))).alias("background_loss"))
-    of_pairs = pairs.withColumn("word", F.col("gram").bitwiseAND(WORD_MASK)).join(words, "word").select(
-        "gram", (-F.log1p(F.col("n_target") / (SMOOTHING * F.col("chance_target")))).alias("target_loss"),
-        (-F.log1p(F.col("n") * scale / (SMOOTHING * F.col("chance")))).alias("background_loss"))
-    return work.keep(of_words.union(of_pairs), "losses")
-
-
-def _score_with(grams: np.ndarray, losses: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    none = int(np.searchsorted(grams, 0))
-
-    def places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each key stands in the table, and whether it does."""
-        found, back = np.unique(keys, return_inverse=True)
-        at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-        return at[back], (grams[at] == found)[back]
+    vocabulary = len(lowest) if len(lowest) < LOWEST_WORDS else (LOWEST_WORDS - 1) * 2**WORD_BITS / lowest[-1]
+    return Counts(int(everywhere[0]), int(in_target[0]), vocabulary + 1, grams, everywhere, in_target, *table("shape")[1:])
 
-    for batch in batches:
-        for first, end, data, offsets in text_chunks(batch.column("text")):
-            pairs, bounds = word_pairs(data, offsets)
-            (word, word_known), (pair, pair_known) = places(pairs & WORD_MASK), places(pairs)
-            word[~word_known] = none
-            length = np.maximum(np.diff(bounds), 1)
-            means = [np.diff(np.concatenate(([0.0], np.cumsum(column[word] + np.where(pair_known, column[pair], 0), dtype=np.float64)))[bounds]) / length for column in losses]
-            yield pa.record_batch([batch.column("doc_id").slice(first, end - first), *map(pa.array, means)], names=["doc_id", "target_loss", "background_loss"])
 
+_PACKED = "part int, row long, n int, packed binary, doc_id array<long>, length array<long>, target_loss array<double>, background_loss array<double>"
+_PACKED_TYPES = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.float64())] * 2]
+_SUMS = "row long, doc_id long, length long, target_loss double, background_loss double"
 
-def _text_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words and pairs of each text with their share of its words; a text without words gets one null."""
-    for batch in batches:
-        for first, end, data, offsets in text_chunks(batch.column("text")):
-            pairs, bounds = word_pairs(data, offsets)
-            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                found, n = np.unique(np.concatenate((pairs[a:b], pairs[a:b] & WORD_MASK)), return_counts=True)
-                row = batch.slice(first + i, 1)
-                size = max(len(found), 1)
-                yield pa.record_batch([pa.array(row.column(c).to_pylist() * size, pa.int64()) for c in ("row", "doc_id")]
-                                      + [pa.array(found if len(found) else [None], pa.int64()), pa.array(n / (b - a) if len(found) else [0.0])],
-                                      names=["row", "doc_id", "gram", "share"])
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
 
 
-def score_cross_entropy(docs: DataFrame, broadcast_grams: int = BROADCAST_GRAMS) -> DataFrame:
+def _pack(batches: Iterator[pa.RecordBatch], counts: Counts, parts: int) -> Iterator[pa.RecordBatch]:
+    """Each chunk's distinct pairs per document for every part, and a row with its documents and what is known of their losses."""
+    for batch in batches:
+        rows, marked = batch.column("row").to_numpy(), batch.column("target").to_numpy(zero_copy_only=False)
+        for first, end, data, offsets in text_chunks(batch.column("text"), PACKED_BYTES):
+            pairs, shape, bounds = word_pairs(data, offsets)
+            home = np.repeat(np.arange(end - first), np.diff(bounds)) << 32 | pairs & WORD_MASK
+            order = np.lexsort((pairs, home))
+            pairs, home = pairs[order], home[order]
+            new_home = np.append(True, home[1:] != home[:-1])[:len(home)]
+            start = np.flatnonzero(new_home | np.append(True, pairs[1:] != pairs[:-1])[:len(home)])
+            n, own = np.diff(np.append(start, len(pairs))), np.diff(np.append(np.flatnonzero(new_home), len(pairs)))[np.cumsum(new_home)[start] - 1]
+            pairs, text, shape = pairs[start], home[start] >> 32, shape[order][start]
+            target = marked[first:end][text]
+
+            (at, known), (word, frequent) = counts.find(pairs), counts.find(pairs & WORD_MASK)
+            of = lambda places: (counts.in_target[places], counts.everywhere[places])
+            losses = counts.losses(n[known], own[known], target[known], shape[known], of(at[known]), of(word[known]))
+            sums = [np.bincount(text[known], loss, end - first) for loss in losses]
+            documents = [batch.column("doc_id").slice(first, end - first).to_pylist(), np.diff(bounds), *sums]
+            out = [(int(rows[first]) % parts, int(rows[first]), 0, b"", *documents)]
+
+            part = (mix(np.where(frequent, pairs, pairs & WORD_MASK).view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+            order = np.flatnonzero(~known)
+            order = order[np.argsort(part[order], kind="stable")]
+            columns = np.stack([pairs[order] >> 32, pairs[order] & WORD_MASK, text[order] * 2 + target[order], n[order], own[order] * SHAPES + shape[order]]).astype(np.uint32)
+            borders = np.append(np.flatnonzero(np.append(True, np.diff(part[order]))[:len(order)]), len(order))
+            for a, b in zip(borders[:-1], borders[1:]):
+                out.append((int(part[order[a]]), int(rows[first]), int(b - a), pa.compress(columns[:, a:b].tobytes(), "zstd", asbytes=True), *[None] * 4))
+            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*out), _PACKED_TYPES)], names=_names(_PACKED))
+
+
+def _counted(keys: np.ndarray, n: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, how often its key stands in the target and everywhere."""
+    found, at = np.unique(keys, return_inverse=True)
+    return np.bincount(at, n * target, len(found))[at], np.bincount(at, n, len(found))[at]
+
+
+def _sum_losses(group: pa.Table, counts: Counts) -> pa.Table:
+    """The losses that the pairs of one part add to each document."""
+    out = []
+    packed = group.filter(pc.greater(group["n"], 0))
+    for chunk in group.filter(pc.equal(group["n"], 0)).to_pylist():
+        size = len(chunk["doc_id"])
+        out.append((np.arange(chunk["row"], chunk["row"] + size), *[chunk[c] for c in _names(_SUMS)[1:]]))
+    if len(packed):
+        sizes = packed["n"].to_numpy()
+        columns = np.concatenate([np.frombuffer(pa.decompress(p.as_py(), 20 * n, "zstd"), np.uint32).reshape(5, n) for p, n in zip(packed["packed"], sizes.tolist())], 1).astype(np.int64)
+        words, text, n, own = columns[1:]
+        own, shape = np.divmod(own, SHAPES)
+        target, pairs = text & 1, columns[0] << 32 | words
+        at, frequent = counts.find(words)
+        of_word = tuple(np.where(frequent, table[at], local) for table, local in zip((counts.in_target, counts.everywhere), _counted(words, n, target)))
+        losses = counts.losses(n, own, target, shape, _counted(pairs, n, target), of_word)
+        rows = np.repeat(packed["row"].to_numpy(), sizes) + (text >> 1)
+        start = np.flatnonzero(np.append(True, np.diff(rows)))
+        out.append((rows[start], [None] * len(start), [None] * len(start), *[np.add.reduceat(loss, start) for loss in losses]))
+    kinds = [pa.int64()] * 3 + [pa.float64()] * 2
+    return pa.concat_tables([pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=_names(_SUMS)) for columns in out])
+
+
+def score_cross_entropy(docs: DataFrame) -> DataFrame:
     """``doc_id, target_loss, background_loss, difference`` for every row of ``docs(doc_id, text, target)``."""
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("target", F.lit(False)).alias("target"))
-    model = gram_losses(docs, Workspace(spark, "lm-scoring"))
-    if model is None:
-        scored = docs.select("doc_id", F.lit(0.0).alias("target_loss"), F.lit(0.0).alias("background_loss"))
-    elif model.count() <= broadcast_grams:
-        table = model.select("gram", F.col("target_loss").cast("float"), F.col("background_loss").cast("float")).orderBy("gram").toArrow()
-        grams, *losses = (column.to_numpy() for column in table.columns)
-        del table
-        shared = spark.sparkContext.broadcast((grams, losses))
-        del grams, losses
-        scored = docs.select("doc_id", "text").mapInArrow(lambda batches: _score_with(*shared.value, batches), "doc_id long, target_loss double, background_loss double")
-    else:
-        once = model.filter("gram = 0").first()
-        grams = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(_text_grams, "row long, doc_id long, gram long, share double")
-        unknown = lambda loss: F.when(F.col("gram").between(1, WORD_MASK), once[loss]).otherwise(0.0)
-        total = lambda loss: F.sum(F.col("share") * F.coalesce(F.col(loss), unknown(loss))).alias(loss)
-        scored = grams.join(model, "gram", "left").groupBy("row", "doc_id").agg(total("target_loss"), total("background_loss")).drop("row")
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("target", F.lit(False)).alias("target"))
+    counts = count_frequent(docs, Workspace(docs.sparkSession, "lm-scoring"))
+    if counts is None or not counts.target_words:
+        return docs.select("doc_id", *[F.lit(0.0).alias(c) for c in ("target_loss", "background_loss", "difference")])
+    shared, parts = docs.sparkSession.sparkContext.broadcast(counts), counts.words // PART_WORDS + 1
+    sums = docs.mapInArrow(lambda batches: _pack(batches, shared.value, parts), _PACKED).groupBy("part").applyInArrow(lambda group: _sum_losses(group, shared.value), _SUMS)
+    mean = lambda loss: (F.sum(loss) / F.greatest(F.max("length"), F.lit(1))).alias(loss)
+    scored = sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), mean("target_loss"), mean("background_loss")).drop("row")
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

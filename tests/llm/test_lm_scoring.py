@@ -19,10 +19,6 @@ def pairs(text):
     return list(zip(["", *words], [*words, ""])) if words else []
 
 
-def shape(word):
-    return frozenset("a" if c in "abcdefghijklmnopqrstuvwxyz" else "A" if c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else "0" if c in "0123456789" else "é" if c > "\x7f" else "!" for c in word)
-
-
 def losses(rows):
     """Mean losses per text, from counts in all other target texts and in all other places."""
     counts = [[Counter(pairs(text)) if target or everywhere else Counter() for _, text, target in rows] for everywhere in (0, 1)]
@@ -31,10 +27,6 @@ def losses(rows):
     vocabulary = len({w for _, w in everything[1]}) + 1
     ends = lambda counted: Counter({w: sum(n for (_, v), n in counted.items() if v == w) for w in {v for _, v in counted}})
     words = [ends(k) for k in everything]
-    shapes = [Counter() for _ in words]
-    for k, of_shape in zip(words, shapes):
-        for w, n in k.items():
-            of_shape[shape(w)] += n
     out = {}
     for at, (i, text, _) in enumerate(rows):
         means = []
@@ -42,8 +34,7 @@ def losses(rows):
             by, own = total[0] / total[which], counts[which][at]
             own_words = ends(own)
             word = lambda w: (words[which][w] - (1 if which else own_words[w])) * by
-            alike = lambda w: (shapes[which][shape(w)] + 1) / (total[which] + 32)
-            chance = lambda w: (word(w) + SMOOTHING * alike(w) / vocabulary) / (total[0] + SMOOTHING)
+            chance = lambda w: (word(w) + SMOOTHING / vocabulary) / (total[0] + SMOOTHING)
             of = lambda pair: (everything[which][pair] - (1 if which else own[pair])) * by
             # A border ends a text as often as one begins it.
             means.append(sum(math.log(word(a) + SMOOTHING) - math.log(of((a, b)) + SMOOTHING * chance(b)) for a, b in pairs(text)) / max(len(pairs(text)), 1))

@@ -2,9 +2,7 @@
 
 Both models predict each word from the one before it, with the same vocabulary
 and the same smoothing: counts of word pairs are interpolated with those of
-words, and these with those of word shapes (capitals, small letters, digits,
-letters beyond ASCII, signs).  So even a word that no other document holds says
-whether its like belongs to the target.  The background is the whole corpus, the target a chosen part of it.
+words.  The background is the whole corpus, the target a chosen part of it.
 Background counts are scaled down to the target's number of words, which matches
 the two in how strongly smoothing acts.  The target never knows the document
 that it scores: a target text's own words and pairs are taken off its counts
@@ -23,7 +21,7 @@ nats: the lower, the more it resembles the target.
 
 Counts and documents meet in one shuffle, at every size.  Each document sends its
 distinct pairs, packed, to the part that counts their second word; that part
-knows all counts that the losses need, and sends back one sum per document.  So
+knows all counts that the losses need, and sends back the documents' sums.  So
 no task holds the whole table of pairs.  Very frequent words and pairs, which
 would fill a part, are counted before; a frequent word's pairs are dealt
 to all parts, and a frequent pair's loss is added where the document is read.
@@ -66,9 +64,6 @@ _BYTES = np.arange(256)
 _SINGLE = 3
 _KINDS = np.where((_BYTES >= 0xE3) & (_BYTES <= 0xE9) | (_BYTES >= 0xF0), _SINGLE, np.where(ALNUM | (_BYTES >= 65) & (_BYTES <= 90), 1, np.where(SPACED, 2, 0))).astype(np.uint8)
 _KINDS[10] = 4
-# One bit for each sort of character in a word; a border has none.
-_SORTS = np.select([(_BYTES >= 97) & (_BYTES <= 122), (_BYTES >= 65) & (_BYTES <= 90), (_BYTES >= 48) & (_BYTES <= 57), _BYTES >= 128], [1, 2, 4, 8], 16).astype(np.uint8)
-SHAPES = 32
 
 
 def split_tokens(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -88,17 +83,14 @@ def split_tokens(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, starts, borders[1:][inside], np.searchsorted(starts, offsets))
 
 
-def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs of neighbouring words, borders included, the shapes of their second words, and where those of each text begin and end."""
+def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of neighbouring words, borders included, and where those of each text begin and end."""
     words = split_tokens(data, offsets)
     numbers = np.maximum(words.hashes()[0] >> np.uint64(64 - WORD_BITS), np.uint64(BORDER + 1))
-    spans = np.stack((words.starts, words.ends), 1).ravel()
-    shapes = np.bitwise_or.reduceat(np.append(_SORTS[data], np.uint8(0)), spans)[::2] if len(spans) else np.zeros(0, np.uint8)
     size = words.counts()
-    filled = words.bounds[:-1][size > 0]
-    line = np.append(np.insert(numbers, filled, BORDER), np.uint64(BORDER))
+    line = np.append(np.insert(numbers, words.bounds[:-1][size > 0], BORDER), np.uint64(BORDER))
     pairs = (line[:-1] << np.uint64(32) | line[1:]).view(np.int64)
-    return pairs, np.append(np.insert(shapes, filled, 0), np.uint8(0))[1:], np.concatenate(([0], np.cumsum(size + (size > 0))))
+    return pairs, np.concatenate(([0], np.cumsum(size + (size > 0))))
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +100,7 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Counts:
-    """What all tasks know: totals, the size of the vocabulary, and the counts of shapes and of the frequent words and pairs."""
+    """What all tasks know: totals, the size of the vocabulary, and the counts of the frequent words and pairs."""
 
     words: int
     target_words: int
@@ -116,14 +108,12 @@ class Counts:
     grams: np.ndarray
     everywhere: np.ndarray
     in_target: np.ndarray
-    shapes: np.ndarray
-    target_shapes: np.ndarray
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where words or pairs stand among the frequent ones, and whether they do."""
         return _find(self.grams, grams)
 
-    def losses(self, n: np.ndarray, own: np.ndarray, target: np.ndarray, shape: np.ndarray, pair: tuple[np.ndarray, np.ndarray], word: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    def losses(self, n: np.ndarray, own: np.ndarray, target: np.ndarray, pair: tuple[np.ndarray, np.ndarray], word: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
         """Target and background losses of pairs that stand ``n`` times in a document, which holds their second word ``own`` times.
 
         ``pair`` and ``word`` are counts in the target and everywhere.  Each
@@ -131,10 +121,9 @@ class Counts:
         serves the pair that it begins.
         """
         out = []
-        for of_pair, of_word, shapes, words, left_out in ((pair[0], word[0], self.target_shapes, self.target_words, (n * target, own * target)), (pair[1], word[1], self.shapes, self.words, (1, 1))):
-            scale, alike = self.target_words / words, (shapes + 1) / (words + SHAPES)
+        for of_pair, of_word, scale, left_out in ((pair[0], word[0], 1.0, (n * target, own * target)), (pair[1], word[1], self.target_words / self.words, (1, 1))):
             of_pair, of_word = (of_pair - left_out[0]) * scale, (of_word - left_out[1]) * scale
-            chance = (of_word + SMOOTHING * alike[shape] / self.vocabulary) / (self.target_words + SMOOTHING)
+            chance = (of_word + SMOOTHING / self.vocabulary) / (self.target_words + SMOOTHING)
             out.append(n * (np.log(of_word + SMOOTHING) - np.log(of_pair + SMOOTHING * chance)))
         return out
 
@@ -143,29 +132,27 @@ def _count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of all words and pairs, chunk by chunk."""
     for batch in batches:
         for _, _, data, offsets in text_chunks(batch.column("text")):
-            pairs, _, _ = word_pairs(data, offsets)
+            pairs, _ = word_pairs(data, offsets)
             grams, n = np.unique(np.concatenate((pairs, pairs & WORD_MASK)), return_counts=True)
             yield pa.record_batch([pa.array(grams), pa.array(n)], names=["gram", "n"])
 
 
 def _count_frequent(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of ``grams`` and of all words (gram 0), counts of shapes, and the lowest word numbers."""
-    counts, shapes, lowest = np.zeros((2, len(grams)), np.int64), np.zeros((2, SHAPES), np.int64), np.zeros(0, np.int64)
+    """Counts of ``grams`` and of all words (gram 0), and the lowest word numbers."""
+    counts, lowest = np.zeros((2, len(grams)), np.int64), np.zeros(0, np.int64)
     for batch in batches:
         marked = batch.column("target").to_numpy(zero_copy_only=False)
         for first, end, data, offsets in text_chunks(batch.column("text")):
-            pairs, shape, bounds = word_pairs(data, offsets)
+            pairs, bounds = word_pairs(data, offsets)
             target, words = np.repeat(marked[first:end], np.diff(bounds)), pairs & WORD_MASK
             counts[:, 0] += len(pairs), target.sum()
             for keys in (pairs, words):
                 at, found = _find(grams, keys)
                 for k, chosen in enumerate((found, found & target)):
                     counts[k] += np.bincount(at[chosen], minlength=len(grams))
-            for k, chosen in enumerate((shape, shape[target])):
-                shapes[k] += np.bincount(chosen, minlength=SHAPES)
             low = words if len(lowest) < LOWEST_WORDS else words[words < lowest[-1]]
             lowest = np.unique(np.concatenate((lowest, low)))[:LOWEST_WORDS]
-    for what, numbers, (n, n_target) in (("gram", grams, counts), ("shape", np.arange(SHAPES), shapes), ("lowest", lowest, np.zeros((2, len(lowest)), np.int64))):
+    for what, numbers, (n, n_target) in (("gram", grams, counts), ("lowest", lowest, np.zeros((2, len(lowest)), np.int64))):
         yield pa.record_batch([pa.array([what] * len(numbers), pa.string()), *map(pa.array, (numbers, n, n_target))], names=["what", "number", "n", "n_target"])
 
 
@@ -179,21 +166,18 @@ def count_frequent(docs: DataFrame, work: Workspace) -> Counts | None:
     counted = docs.select("text", "target").mapInArrow(lambda batches: _count_frequent(batches, shared.value), "what string, number long, n long, n_target long")
     counted = work.keep(counted.groupBy("what", "number").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "frequent")
     lowest = [r.number for r in counted.where("what = 'lowest'").orderBy("number").limit(LOWEST_WORDS).collect()]
-
-    def table(what: str) -> list[np.ndarray]:
-        rows = counted.where(F.col("what") == what).drop("what").orderBy("number").toArrow()
-        return [column.to_numpy() for column in rows.columns]
-
-    grams, everywhere, in_target = table("gram")
+    grams, everywhere, in_target = (column.to_numpy() for column in counted.where("what = 'gram'").drop("what").orderBy("number").toArrow().columns)
     if not len(grams):
         return None
     vocabulary = len(lowest) if len(lowest) < LOWEST_WORDS else (LOWEST_WORDS - 1) * 2**WORD_BITS / lowest[-1]
-    return Counts(int(everywhere[0]), int(in_target[0]), vocabulary + 1, grams, everywhere, in_target, *table("shape")[1:])
+    return Counts(int(everywhere[0]), int(in_target[0]), vocabulary + 1, grams, everywhere, in_target)
 
 
-_PACKED = "part int, row long, n int, packed binary, doc_id array<long>, length array<long>, target_loss array<double>, background_loss array<double>"
-_PACKED_TYPES = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.float64())] * 2]
-_SUMS = "row long, doc_id long, length long, target_loss double, background_loss double"
+# Sums belong to the documents at some places of the chunk that begins with ``row``.
+_SUMS = "row long, doc_id array<long>, length array<long>, at array<int>, target_loss array<float>, background_loss array<float>"
+_SUMS_TYPES = [pa.int64(), *[pa.list_(pa.int64())] * 2, pa.list_(pa.int32()), *[pa.list_(pa.float32())] * 2]
+_PACKED = f"part int, n int, packed binary, {_SUMS}"
+_PACKED_TYPES = [pa.int32(), pa.int32(), pa.binary(), *_SUMS_TYPES]
 
 
 def _names(schema: str) -> list[str]:
@@ -205,30 +189,30 @@ def _pack(batches: Iterator[pa.RecordBatch], counts: Counts, parts: int) -> Iter
     for batch in batches:
         rows, marked = batch.column("row").to_numpy(), batch.column("target").to_numpy(zero_copy_only=False)
         for first, end, data, offsets in text_chunks(batch.column("text"), PACKED_BYTES):
-            pairs, shape, bounds = word_pairs(data, offsets)
+            pairs, bounds = word_pairs(data, offsets)
             home = np.repeat(np.arange(end - first), np.diff(bounds)) << 32 | pairs & WORD_MASK
             order = np.lexsort((pairs, home))
             pairs, home = pairs[order], home[order]
             new_home = np.append(True, home[1:] != home[:-1])[:len(home)]
             start = np.flatnonzero(new_home | np.append(True, pairs[1:] != pairs[:-1])[:len(home)])
             n, own = np.diff(np.append(start, len(pairs))), np.diff(np.append(np.flatnonzero(new_home), len(pairs)))[np.cumsum(new_home)[start] - 1]
-            pairs, text, shape = pairs[start], home[start] >> 32, shape[order][start]
+            pairs, text = pairs[start], home[start] >> 32
             target = marked[first:end][text]
 
             (at, known), (word, frequent) = counts.find(pairs), counts.find(pairs & WORD_MASK)
             of = lambda places: (counts.in_target[places], counts.everywhere[places])
-            losses = counts.losses(n[known], own[known], target[known], shape[known], of(at[known]), of(word[known]))
+            losses = counts.losses(n[known], own[known], target[known], of(at[known]), of(word[known]))
             sums = [np.bincount(text[known], loss, end - first) for loss in losses]
-            documents = [batch.column("doc_id").slice(first, end - first).to_pylist(), np.diff(bounds), *sums]
-            out = [(int(rows[first]) % parts, int(rows[first]), 0, b"", *documents)]
+            documents = [batch.column("doc_id").slice(first, end - first).to_pylist(), np.diff(bounds), np.arange(end - first), *sums]
+            out = [(int(rows[first]) % parts, 0, b"", int(rows[first]), *documents)]
 
             part = (mix(np.where(frequent, pairs, pairs & WORD_MASK).view(np.uint64)) % np.uint64(parts)).astype(np.int32)
             order = np.flatnonzero(~known)
             order = order[np.argsort(part[order], kind="stable")]
-            columns = np.stack([pairs[order] >> 32, pairs[order] & WORD_MASK, text[order] * 2 + target[order], n[order], own[order] * SHAPES + shape[order]]).astype(np.uint32)
+            columns = np.stack([pairs[order] >> 32, pairs[order] & WORD_MASK, text[order] * 2 + target[order], n[order], own[order]]).astype(np.uint32)
             borders = np.append(np.flatnonzero(np.append(True, np.diff(part[order]))[:len(order)]), len(order))
             for a, b in zip(borders[:-1], borders[1:]):
-                out.append((int(part[order[a]]), int(rows[first]), int(b - a), pa.compress(columns[:, a:b].tobytes(), "zstd", asbytes=True), *[None] * 4))
+                out.append((int(part[order[a]]), int(b - a), pa.compress(columns[:, a:b].tobytes(), "zstd", asbytes=True), int(rows[first]), *[None] * 5))
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*out), _PACKED_TYPES)], names=_names(_PACKED))
 
 
@@ -239,26 +223,35 @@ def _counted(keys: np.ndarray, n: np.ndarray, target: np.ndarray) -> tuple[np.nd
 
 
 def _sum_losses(group: pa.Table, counts: Counts) -> pa.Table:
-    """The losses that the pairs of one part add to each document."""
-    out = []
-    packed = group.filter(pc.greater(group["n"], 0))
-    for chunk in group.filter(pc.equal(group["n"], 0)).to_pylist():
-        size = len(chunk["doc_id"])
-        out.append((np.arange(chunk["row"], chunk["row"] + size), *[chunk[c] for c in _names(_SUMS)[1:]]))
-    if len(packed):
-        sizes = packed["n"].to_numpy()
-        columns = np.concatenate([np.frombuffer(pa.decompress(p.as_py(), 20 * n, "zstd"), np.uint32).reshape(5, n) for p, n in zip(packed["packed"], sizes.tolist())], 1).astype(np.int64)
-        words, text, n, own = columns[1:]
-        own, shape = np.divmod(own, SHAPES)
-        target, pairs = text & 1, columns[0] << 32 | words
-        at, frequent = counts.find(words)
-        of_word = tuple(np.where(frequent, table[at], local) for table, local in zip((counts.in_target, counts.everywhere), _counted(words, n, target)))
-        losses = counts.losses(n, own, target, shape, _counted(pairs, n, target), of_word)
-        rows = np.repeat(packed["row"].to_numpy(), sizes) + (text >> 1)
-        start = np.flatnonzero(np.append(True, np.diff(rows)))
-        out.append((rows[start], [None] * len(start), [None] * len(start), *[np.add.reduceat(loss, start) for loss in losses]))
-    kinds = [pa.int64()] * 3 + [pa.float64()] * 2
-    return pa.concat_tables([pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=_names(_SUMS)) for columns in out])
+    """The losses that the pairs of one part add to the documents of each chunk."""
+    known, packed = (group.filter(chosen) for chosen in (pc.equal(group["n"], 0), pc.greater(group["n"], 0)))
+    known = known.select(_names(_SUMS))
+    if not len(packed):
+        return known
+    sizes = packed["n"].to_numpy()
+    columns = np.concatenate([np.frombuffer(pa.decompress(p.as_py(), 20 * n, "zstd"), np.uint32).reshape(5, n) for p, n in zip(packed["packed"], sizes.tolist())], 1).astype(np.int64)
+    words, text, n, own = columns[1:]
+    target, pairs = text & 1, columns[0] << 32 | words
+    at, frequent = counts.find(words)
+    of_word = tuple(np.where(frequent, table[at], local) for table, local in zip((counts.in_target, counts.everywhere), _counted(words, n, target)))
+    losses = counts.losses(n, own, target, _counted(pairs, n, target), of_word)
+
+    chunk = np.repeat(np.arange(len(sizes)), sizes)
+    start = np.flatnonzero(np.append(True, (np.diff(chunk) != 0) | (np.diff(text) != 0)))
+    borders = pa.array(np.searchsorted(chunk[start], np.arange(len(sizes) + 1)).astype(np.int32))
+    lists = [(text[start] >> 1).astype(np.int32), *[np.add.reduceat(loss, start).astype(np.float32) for loss in losses]]
+    nothing = pa.nulls(len(sizes), _SUMS_TYPES[1])
+    summed = [packed["row"].combine_chunks(), nothing, nothing, *[pa.ListArray.from_arrays(borders, values) for values in lists]]
+    return pa.concat_tables([known.cast(pa.schema(list(zip(_names(_SUMS), _SUMS_TYPES)))), pa.table(summed, names=_names(_SUMS))])
+
+
+def _mean_losses(group: pa.Table) -> pa.Table:
+    """The mean losses of a chunk's documents, from the sums of all parts."""
+    documents = group.filter(pc.is_valid(group["doc_id"]))
+    length = documents["length"].combine_chunks().flatten().to_numpy()
+    at = group["at"].combine_chunks().flatten().to_numpy()
+    means = [np.bincount(at, group[c].combine_chunks().flatten().to_numpy(), len(length)) / np.maximum(length, 1) for c in ("target_loss", "background_loss")]
+    return pa.table([documents["doc_id"].combine_chunks().flatten(), *means], names=["doc_id", "target_loss", "background_loss"])
 
 
 def score_cross_entropy(docs: DataFrame) -> DataFrame:
@@ -269,6 +262,5 @@ def score_cross_entropy(docs: DataFrame) -> DataFrame:
         return docs.select("doc_id", *[F.lit(0.0).alias(c) for c in ("target_loss", "background_loss", "difference")])
     shared, parts = docs.sparkSession.sparkContext.broadcast(counts), counts.words // PART_WORDS + 1
     sums = docs.mapInArrow(lambda batches: _pack(batches, shared.value, parts), _PACKED).groupBy("part").applyInArrow(lambda group: _sum_losses(group, shared.value), _SUMS)
-    mean = lambda loss: (F.sum(loss) / F.greatest(F.max("length"), F.lit(1))).alias(loss)
-    scored = sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), mean("target_loss"), mean("background_loss")).drop("row")
+    scored = sums.groupBy("row").applyInArrow(_mean_losses, "doc_id long, target_loss double, background_loss double")
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -23,6 +23,7 @@ from tillsight.operators import lines as L
 from tillsight.operators import metrics as M
 from tillsight.operators import reports as R
 from tillsight.operators import scoring as S
+from tillsight.plans import forecasts
 from tillsight.plans import restatement
 from tillsight.plans import segmentation as P
 from tillsight.plans import snapshots as N
@@ -489,3 +490,13 @@ def segment_kmeans_stability(spark, data_dir, before: RunParams = NOVEMBER_2024,
     labels = [_fitted(spark, data_dir, run, f"{out}/{name}").segments().select("customer_id", F.col("cluster_segment").alias(f"label_{name}"))
               for name, run in (("before", before), ("after", after))]
     return C.label_stability(write_and_read(spark, labels[0].join(labels[1], "customer_id", "full"), f"{out}/labels"))
+
+
+def repurchase_propensity(spark, data_dir, cutoff: dt.datetime = dt.datetime(2024, 10, 1), days: int = 90, params: RunParams = YEAR_2024):
+    """Each customer's chance of buying within ``days`` after ``cutoff``, and whether they did."""
+    return forecasts.repurchase_propensity(_lines(spark, data_dir), cutoff, days, params, new_run_dir(spark, "repurchase_propensity"))
+
+
+def customer_value_forecast(spark, data_dir, cutoff: dt.datetime = dt.datetime(2024, 1, 1), params: RunParams = YEAR_2024):
+    """Each customer's forecast net spend in the year after ``cutoff``, and what they spent."""
+    return forecasts.customer_value(_lines(spark, data_dir), cutoff, params, new_run_dir(spark, "customer_value_forecast"))

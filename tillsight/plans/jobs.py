@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import YEAR_2024, RunParams
@@ -321,20 +321,24 @@ def preview_customers(spark, data_dir, params: RunParams = YEAR_2024):
 
 
 def input_audit(spark, data_dir, params: RunParams = YEAR_2024):
-    """Row counts of each input and of the main stages; fails on unusable inputs."""
+    """Row counts of each input and of the main stages; fails on unusable inputs.
+
+    The till lines are counted on their way into the cleaned table, so they are read once.
+    """
     raw = _inputs(spark, data_dir)
     inputs = validate_inputs(raw)
-    st = P.stages(inputs, params, validate=False)
     window = window_condition(F.col("date"), params.start, params.end)
-    lines = inputs.trx_lines.agg(F.count("*").alias("all"), F.count_if(F.lit(True) if window is None else window).alias("in_range")).first()
-    clean = write_and_read(spark, st.clean, f"{new_run_dir(spark, 'input_audit')}/clean_trx_lines")
+    read, retained = Observation(), Observation()
+    lines = inputs.trx_lines.observe(read, F.count("*").alias("all"), F.count_if(F.lit(True) if window is None else window).alias("in_range"))
+    clean = L.clean_trx_lines(lines, params.resolved()).observe(retained, F.count("*").alias("lines"))
+    clean = write_and_read(spark, clean, f"{new_run_dir(spark, 'input_audit')}/clean_trx_lines")
     counts = {
         "states": inputs.states.count(),
         "loyalty": 0 if raw.loyalty is None else raw.loyalty.count(),
-        "trx_lines": lines["all"],
+        "trx_lines": read.get["all"],
         "branches": 0 if raw.branches is None else raw.branches.count(),
-        "lines_in_range": lines["in_range"],
-        "lines_retained": clean.count(),
+        "lines_in_range": read.get["in_range"],
+        "lines_retained": retained.get["lines"],
         "customers_out": clean.select("customer_id").where("customer_id is not null").distinct().count(),
     }
     return R.input_audit(spark, counts)

@@ -92,3 +92,11 @@ def test_watchlist_and_branch_profile(spark, data_root):
     profile, scores = jobs.branch_rfm_profile(spark, folder).toPandas(), jobs.rfm_scores(spark, folder).toPandas()
     assert profile.customers.sum() == len(scores)
     assert (profile.avg_monetary * profile.customers).sum() == pytest.approx(scores.monetary.sum())
+
+
+def test_rerun_of_a_month_without_customers_empties_it(spark, small, scratch):
+    out = f"{scratch}/out"
+    before = {r.month.month for r in jobs.monthly_segment_snapshots(spark, small, output_dir=out).collect()}
+    copy_tables(spark, small, f"{scratch}/cut", trx_lines=lambda t: t.where("date < '2023-06-15'"))
+    after = {r.month.month for r in jobs.monthly_segment_snapshots(spark, f"{scratch}/cut", output_dir=out).collect()}
+    assert before == set(range(1, 13)) and after == set(range(1, 6))

@@ -22,4 +22,5 @@ def test_medians(spark, searched):
     n = max(map(len, columns.values()))
     rows = list(zip(*[v + [None] * (n - len(v)) for v in columns.values()]))
     found = exact_medians(spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)), list(columns), searched)
+    assert exact_medians(spark.createDataFrame([(1.0,)], "spread double"), []) == {}
     assert found == {c: statistics.median(v) if v else None for c, v in columns.items()}

@@ -44,17 +44,17 @@ def home_branch(counts: DataFrame) -> DataFrame:
                   .select("customer_id", F.col("b.branch").alias("branch"), F.col("b.lines").alias("lines")))
 
 
-def unresolved_branch_lines(clean: DataFrame, attached: DataFrame) -> DataFrame:
-    """Cleaned lines of customers whose registered branch has no name.
+def unresolved_branch_lines(clean: DataFrame, unresolved: DataFrame) -> DataFrame:
+    """Cleaned lines of the ``unresolved`` customers, whose registered branch has no name.
 
-    The lines stay where they are while these customers are few enough to
+    ``unresolved`` is read twice, so it should be a stored table.  The lines stay where they are while these customers are few enough to
     broadcast.  Otherwise each customer's lines spread over ``LINE_PARTS`` parts
     by receipt, so a house account does not meet in one task.
     """
     parts = F.explode(F.sequence(F.lit(0), F.lit(LINE_PARTS - 1)))
-    unresolved = attached.where(F.col("branch_name").isNull()).select("customer_id", parts.alias("part"))
+    spread = unresolved.select("customer_id", parts.alias("part"))
     lines = clean.where(F.col("customer_id").isNotNull()).withColumn("part", F.pmod(F.hash("transaction_id"), F.lit(LINE_PARTS)))
-    return lines.join(bounded_broadcast(unresolved), ["customer_id", "part"], "left_semi").select(clean.columns)
+    return lines.join(bounded_broadcast(spread), ["customer_id", "part"], "left_semi").select(clean.columns)
 
 
 def backfill_branch_name(attached: DataFrame, home: DataFrame, lookup: DataFrame | None) -> DataFrame:

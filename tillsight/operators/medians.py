@@ -47,6 +47,8 @@ def exact_medians(df: DataFrame, columns: Sequence[str], searched: int = SEARCHE
 
     NULL values do not count.
     """
+    if not columns:
+        return {}
     as_double: dict[str, Column] = {c: F.col(c).cast("double") for c in columns}
     spans = df.agg(*[F.struct(F.count(x), F.min(x), F.max(x)) for x in as_double.values()]).first()
     medians: dict[str, float | None] = {}

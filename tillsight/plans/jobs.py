@@ -30,7 +30,7 @@ from tillsight.plans import snapshots as N
 from tillsight.plans.history import SegmentHistory
 from tillsight.operators.lines import window_condition
 from tillsight.session import new_run_dir, require_utc
-from tillsight.sources.sinks import read_back, replace_partitions, write_and_read, write_table
+from tillsight.sources.sinks import read_back, write_and_read, write_table
 from tillsight.sources.tables import Inputs, read_inputs, read_table, validate_inputs
 
 
@@ -255,7 +255,9 @@ def home_branch(spark, data_dir, params: RunParams = YEAR_2024):
 
 def unresolved_branch_lines(spark, data_dir, params: RunParams = YEAR_2024):
     st = _stages(spark, data_dir, params)
-    return B.unresolved_branch_lines(st.clean, _attached(st))
+    unresolved = _attached(st).where("branch_name is null").select("customer_id")
+    unresolved = write_and_read(spark, unresolved, f"{new_run_dir(spark, 'unresolved_branch_lines')}/customers")
+    return B.unresolved_branch_lines(st.clean, unresolved)
 
 
 def _backfilled(st: P.Stages) -> DataFrame:
@@ -422,7 +424,10 @@ def monthly_segment_snapshots(spark, data_dir, year: int = 2024, params: RunPara
     runs = N.month_end_runs(year, params)
     sizes = N.monthly_segment_sizes(spark, inputs, profiles, runs)
     out = f"{output_dir or new_run_dir(spark, 'monthly_segment_snapshots')}/snapshots"
-    replace_partitions(sizes, out, ["month"])
+    # Sizes are a few rows per month.  Each month has its own folder, so a rerun that finds nobody empties it.
+    sizes = write_and_read(spark, sizes, f"{new_run_dir(spark, 'monthly_segment_snapshots')}/sizes")
+    for month in runs:
+        write_table(sizes.where(F.col("month") == F.lit(month).cast("date")).drop("month").coalesce(1), f"{out}/month={month}")
     return read_back(spark, out, sizes.schema).where(F.year("month") == year).select("month", "segment", "customers")
 
 

@@ -82,3 +82,33 @@ def test_incremental_metrics_and_counts_follow_the_stream(spark, source, scratch
     assert_same(metrics, con, EXPECTED_SQL["incremental_rfm_metrics"])
     counts = S.run_streaming_segment_counts(spark, src, f"{out}/counts", profiles, max_files_per_trigger=2)
     assert_same(counts, con, EXPECTED_SQL["streaming_segment_counts"])
+
+
+def test_one_late_line_touches_one_bucket_and_one_day(spark, source, scratch):
+    _, table = source
+    src, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    known = table.filter(pc.and_(pc.equal(table["trx_type"], "Sale"), pc.and_(pc.is_valid(table["loyalty_account"]), pc.is_valid(table["date"]))))
+    pq.write_table(table, f"{src}/part-00.parquet")
+    daily, activity = DailyBranchSales(spark, f"{out}/daily"), CustomerActivity(spark, f"{out}/activity")
+    run_stream(spark, src, out, [daily, activity])
+    before = {r.customer_id: r for r in activity.read().collect()}
+    late = known.slice(0, 1).set_column(known.schema.get_field_index("transaction_id"), "transaction_id", [[-5]])
+    pq.write_table(late, f"{src}/part-01.parquet")
+    run_stream(spark, src, out, [daily, activity])
+    after = {r.customer_id: r for r in activity.read().collect()}
+    assert {i for i in after if after[i] != before[i]} == {late["loyalty_account"][0].as_py()}
+    written = lambda path: {folder for folder, _, files in os.walk(path) if "batch=1" in folder and any(f.endswith(".parquet") for f in files)}
+    assert len(written(f"{out}/activity/activity")) == len(written(f"{out}/activity/receipts")) == 1
+    assert spark.read.parquet(f"{out}/daily/batch=1").select("day").distinct().count() == 1
+
+
+def test_a_table_that_missed_batches_is_an_error(spark, source, scratch):
+    _, table = source
+    src, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    write_parts(table, src, 0, 1)
+    run_stream(spark, src, out, [])
+    write_parts(table, src, 1, 2)
+    with pytest.raises(Exception, match="lacks batch 0"):
+        run_stream(spark, src, out, [CustomerActivity(spark, f"{out}/activity")])

@@ -41,7 +41,7 @@ from tillsight.llm.workspace import Workspace
 
 # Labelled documents per label that training reads, and runs of tokens of each kind that the chain learns from.
 TRAINING_DOCS = 3_000
-TRAINING_RUNS = 6_000
+TRAINING_RUNS = 3_000
 RUN_TOKENS = 80
 BINS = 2 ** 18
 # A feature marks tokens as toxic if toxic documents hold it this many times as often (as a logarithm),
@@ -104,21 +104,23 @@ def score_texts(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iter
                                   names=[*rows.schema.names, "score", "spans"])
 
 
-def _with_minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the minimum hashes of each text's shingles, which texts that are nearly equal share."""
+def _minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The minimum hashes of each text's shingles, which texts that are nearly equal share."""
     for batch in batches:
         for first, end, data, offsets in text_chunks(batch.column("text")):
             minima = superminhash(*shingle_sets(data, offsets), ranks=MINIMA)
             rows = batch.slice(first, end - first)
-            yield pa.record_batch([*rows.columns, *(pa.array(m.astype(np.int64)) for m in minima.T)], names=[*rows.schema.names, *_MINIMA_COLUMNS])
+            yield pa.record_batch([rows.column("row"), rows.column("toxic"), *(pa.array(m.astype(np.int64)) for m in minima.T)], names=["row", "toxic", *_MINIMA_COLUMNS])
 
 
 def without_copies(sample: DataFrame) -> DataFrame:
-    """One of the texts of a label that share a minimum hash, for each of the hashes in turn."""
-    rows = sample.mapInArrow(_with_minima, "text string, toxic int, " + ", ".join(f"{c} long" for c in _MINIMA_COLUMNS))
+    """Of the texts of ``sample(row, text, toxic)`` with one label that share a minimum hash, the first, for each of the hashes in turn."""
+    rows = sample.mapInArrow(_minima, "row long, toxic int, " + ", ".join(f"{c} long" for c in _MINIMA_COLUMNS))
     for column in _MINIMA_COLUMNS:
-        rows = rows.groupBy("toxic", column).agg(F.min_by(F.struct(*[c for c in rows.columns if c not in ("toxic", column)]), F.xxhash64("text")).alias("row")).select("toxic", "row.*")
-    return rows.select("text", "toxic")
+        rest = [c for c in rows.columns if c not in ("toxic", column)]
+        rows = rows.groupBy("toxic", column).agg(*[F.min_by(c, "row").alias(c) for c in rest]).select("toxic", *rest)
+    # The sample has a few thousand rows at most.
+    return sample.join(F.broadcast(rows.select("row")), "row").select("text", "toxic")
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +188,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Toxici
         return None
     chosen = known.filter(F.when(F.col("toxic") == 1, _hashed_share(totals[1], TRAINING_DOCS, "doc_id")).otherwise(_hashed_share(totals[0], TRAINING_DOCS, "doc_id")))
     work = Workspace(docs.sparkSession, "toxicity")
-    sample = work.keep(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
+    sample = work.keep(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.monotonically_increasing_id().alias("row"), "text", "toxic"), "labelled")
     sample = work.keep(without_copies(sample), "sample")
 
     counts = sample.mapInArrow(_document_counts, "feature long, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()

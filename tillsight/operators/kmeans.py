@@ -28,6 +28,7 @@ STARTS = 4
 # Centres rest when none moves further than this, in standardised units.
 RESTING = 1e-7
 _COARSE = 1e-3
+_UNUSED = 1e100
 
 
 def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -134,6 +135,52 @@ def _refine(points: DataFrame, columns: tuple[str, ...], centres: np.ndarray, re
     raise RuntimeError(f"K-Means centres still move after {max_iter} steps")
 
 
+def compare_counts(points: DataFrame, columns: tuple[str, ...], most: int, seed: int, restarts: int, max_iter: int) -> list[tuple[int, float, int]]:
+    """``(k, within_ss, smallest)`` of a split into ``k`` clusters, for each ``k`` from 1 to ``most``.
+
+    ``within_ss`` sums the squared distances of all points to the mean of their
+    cluster; ``smallest`` is the size of the smallest cluster that has points.
+
+    The splits of all ``k`` move together, so a step costs one pass over the
+    points for all of them.  Places that a split does not use hold a centre too
+    far away to win a point.
+    """
+    candidates = draw_candidates(points, columns, seed)
+    weights = partial_sums(points, columns, candidates[None])[0][0]
+    candidates, weights = candidates[weights > 0], weights[weights > 0]
+    rng = np.random.default_rng(seed)
+    centres = np.full((most, most, len(columns)), _UNUSED)
+    for k in range(1, most + 1):
+        _, start = min((_weighted_start(candidates, weights, min(k, len(candidates)), rng) for _ in range(restarts)), key=lambda s: s[0])
+        centres[k - 1, :len(start)] = start
+
+    def split(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Members and means of each cluster, the sum of squares around the means, and the farthest points."""
+        n, sums, cost, farthest = partial_sums(points, columns, centres)
+        means = np.where(n[..., None] > 0, sums / np.maximum(n, 1)[..., None], centres)
+        moved = np.where(n > 0, ((means - centres) ** 2).sum(-1), 0.0)
+        return n, means, np.maximum((cost - n * moved).sum(1), 0.0), farthest
+
+    for _ in range(max_iter):
+        n, means, within, farthest = split(centres)
+        for i in range(most):
+            if (n[i] > 0).sum() <= i and within[i] > _COARSE ** 3:
+                means[i, np.flatnonzero(n[i] == 0)[0]] = farthest[i]
+        step = np.sqrt(((means - centres) ** 2).sum(-1)).max()
+        if step <= _COARSE:
+            break
+        centres = means
+    for k in range(2, most + 1):
+        # A split that lost to a smaller one starts from that one and its farthest point.
+        if within[k - 1] > within[k - 2]:
+            free = np.flatnonzero(n[k - 2] == 0)[0]
+            better = means[k - 2].copy()
+            better[free] = farthest[k - 2]
+            one_n, one_means, one_within, one_farthest = split(better[None])
+            n[k - 1], means[k - 1], within[k - 1], farthest[k - 1] = one_n[0], one_means[0], min(one_within[0], within[k - 2]), one_farthest[0]
+    return [(k, float(within[k - 1]), int(n[k - 1][n[k - 1] > 0].min())) for k in range(1, most + 1)]
+
+
 def fit_centres(points: DataFrame, columns: tuple[str, ...], k: int, seed: int, restarts: int, max_iter: int) -> np.ndarray:
     """At most ``k`` centres, each the mean of the points nearest to it; fewer if there are fewer different points."""
     candidates = draw_candidates(points, columns, seed)

@@ -383,3 +383,52 @@ FROM lines_all WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 EXPECTED_SQL["incremental_rfm_metrics"] = EXPECTED_SQL["rfm_metrics"]
 EXPECTED_SQL["streaming_segment_counts"] = f"""WITH {SCORES_CTE} SELECT segment, count(*) AS count,
     '2025-01-01 00:00:00' AS timestamp FROM scored GROUP BY segment ORDER BY count DESC, segment"""
+
+EXPECTED_SQL["cohort_retention"] = f"""WITH {_DEDUP_ALL},
+active AS (SELECT customer_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(CAST(line_value AS DECIMAL(18,6))) AS value
+           FROM lines_all WHERE customer_id IS NOT NULL GROUP BY ALL),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, cohort_size, count(*) AS customers,
+       count(*) / cohort_size AS retention, coalesce(CAST(sum(value) AS DOUBLE), 0.0) AS net_sales
+FROM active JOIN firsts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size"""
+
+EXPECTED_SQL["shared_accounts"] = f"""WITH {CLEAN_CTE},
+visits AS (SELECT DISTINCT customer_id, date, branch FROM clean WHERE customer_id IS NOT NULL AND branch IS NOT NULL),
+judged AS (SELECT *, EXISTS (SELECT 1 FROM visits o WHERE o.customer_id = v.customer_id AND o.branch <> v.branch
+                             AND o.date <= v.date AND o.date >= v.date - INTERVAL 30 MINUTE) AS clash FROM visits v)
+SELECT customer_id, count(*) AS visits, count(*) FILTER (WHERE clash) AS clashes, count(DISTINCT branch) AS branches
+FROM judged GROUP BY customer_id HAVING count(*) FILTER (WHERE clash) > 0"""
+
+EXPECTED_SQL["segment_outcomes"] = f"""WITH {_runs_sql(_month_runs()[:9])}, {_DEDUP_ALL},
+later AS (SELECT run, customer_id, bool_or(trx_type = 'Sale') AS bought, sum(CAST(line_value AS DECIMAL(18,6))) AS value
+          FROM run_segments JOIN lines_all USING (customer_id)
+          WHERE date >= CAST(run AS DATE) + INTERVAL 1 MONTH AND date < CAST(run AS DATE) + INTERVAL 1 MONTH + INTERVAL 90 DAY
+          GROUP BY run, customer_id)
+SELECT CAST(run AS DATE) AS month, segment, count(*) AS customers, count(*) FILTER (WHERE bought) AS buyers,
+       count(*) FILTER (WHERE bought) / count(*) AS buyer_share, coalesce(CAST(sum(value) AS DOUBLE), 0.0) AS net_sales
+FROM run_segments LEFT JOIN later USING (run, customer_id) GROUP BY ALL"""
+
+_CONTACT = lambda col, must_have: f"""SELECT customer_id, '{col}' || lower(regexp_replace({col}, '[{_WS}]+', '', 'g')) AS contact
+    FROM profiles WHERE regexp_matches({col}, '{must_have}')"""
+EXPECTED_SQL["household_segments"] = f"""WITH RECURSIVE {METRICS_CTE},
+contacts AS ({_CONTACT('email', '@')} UNION {_CONTACT('phone', '[0-9]')}),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM contacts a JOIN contacts b USING (contact)),
+accounts AS (SELECT customer_id FROM profiles UNION SELECT customer_id FROM metrics),
+reached AS (SELECT customer_id, customer_id AS other FROM accounts UNION SELECT r.customer_id, l.b FROM reached r JOIN links l ON l.a = r.other),
+households AS (SELECT customer_id, min(other) AS household_id FROM reached GROUP BY customer_id),
+members AS (SELECT household_id, count(*) AS accounts, CAST(max(loyalty_days) AS DOUBLE) AS loyalty_days
+            FROM households LEFT JOIN profiles USING (customer_id) GROUP BY household_id),
+spend AS (SELECT household_id, {_days('max(date)', AS_OF)} AS recency, count(DISTINCT transaction_id) AS frequency, {_money_sum('line_value')} AS monetary
+          FROM clean JOIN households USING (customer_id) GROUP BY household_id),
+scores AS (SELECT *,
+    CASE WHEN recency <= 30 THEN 4 WHEN recency <= 90 THEN 3 WHEN recency <= 180 THEN 2 ELSE 1 END AS r,
+    CASE WHEN frequency >= 4 THEN 4 WHEN frequency = 3 THEN 3 WHEN frequency = 2 THEN 2 ELSE 1 END AS f,
+    CASE WHEN monetary >= 500 THEN 4 WHEN monetary >= 200 THEN 3 WHEN monetary >= 50 THEN 2 ELSE 1 END AS m,
+    CASE WHEN tenure >= 200 THEN 4 WHEN tenure >= 120 THEN 3 WHEN tenure >= 60 THEN 2 ELSE 1 END AS l
+  FROM (SELECT *, coalesce(loyalty_days, median(loyalty_days) OVER ()) AS tenure FROM spend JOIN members USING (household_id)))
+SELECT household_id, accounts, recency, frequency, monetary, loyalty_days,
+    CASE WHEN (r >= 3 AND f >= 3 AND m >= 3) OR r + f + m + l >= 15 THEN 'High Value'
+         WHEN (f >= 3 OR l >= 3) AND r >= 2 THEN 'Active'
+         WHEN (m >= 2 OR f >= 2) AND r <= 2 THEN 'Infrequent' ELSE 'Inactive' END AS segment
+FROM scores"""

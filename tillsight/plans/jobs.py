@@ -19,10 +19,13 @@ from tillsight.operators import branches as B
 from tillsight.operators.cluster_model import ClusterModel
 from tillsight.operators import clustering as C
 from tillsight.operators import customers as U
+from tillsight.operators import households as H
 from tillsight.operators import lines as L
 from tillsight.operators import metrics as M
 from tillsight.operators import reports as R
 from tillsight.operators import scoring as S
+from tillsight.operators import visits as V
+from tillsight.operators.kmeans import compare_counts
 from tillsight.plans import forecasts
 from tillsight.plans import restatement
 from tillsight.plans import segmentation as P
@@ -509,3 +512,42 @@ def repurchase_propensity(spark, data_dir, cutoff: dt.datetime = dt.datetime(202
 def customer_value_forecast(spark, data_dir, cutoff: dt.datetime = dt.datetime(2024, 1, 1), params: RunParams = YEAR_2024):
     """Each customer's forecast net spend in the year after ``cutoff``, and what they spent."""
     return forecasts.customer_value(_lines(spark, data_dir), cutoff, params, new_run_dir(spark, "customer_value_forecast"))
+
+
+def choose_cluster_count(spark, data_dir, most: int = 10, params: RunParams = YEAR_2024):
+    """How close customers are to their cluster's mean with one to ``most`` K-Means clusters, to check the usual number."""
+    out = new_run_dir(spark, "choose_cluster_count")
+    metrics = write_and_read(spark, rfm_metrics(spark, data_dir, params), f"{out}/metrics")
+    C.check_clusterable(metrics, params.k)
+    features = write_and_read(spark, M.impute_median_features(metrics), f"{out}/features")
+    points = write_and_read(spark, C.standardize_features(features), f"{out}/standardized")
+    splits = compare_counts(points, C.Z_FEATURES, most, params.seed, params.n_init, params.max_iter)
+    return spark.createDataFrame(splits, "k int, within_ss double, smallest bigint")
+
+
+# ------------------------------------------------------ customer behaviour
+
+def cohort_retention(spark, data_dir):
+    """Customers by month of first purchase: how many buy again in each later month, and what they spend."""
+    return V.cohort_retention(L.clean_trx_lines(_lines(spark, data_dir), RunParams()))
+
+
+def shared_accounts(spark, data_dir, params: RunParams = YEAR_2024):
+    """Accounts that several people seem to use: seen at two branches within half an hour."""
+    return V.shared_accounts(L.clean_trx_lines(_lines(spark, data_dir), params))
+
+
+def segment_outcomes(spark, data_dir, year: int = 2024, months: int = 9, days: int = 90, params: RunParams = YEAR_2024):
+    """What each rule segment's customers bought in the 90 days after the monthly runs of January to September."""
+    inputs, profiles = _profiles(spark, data_dir, params)
+    runs = dict(list(N.month_end_runs(year, params).items())[:months])
+    return N.segment_outcomes(spark, inputs, profiles, runs, days)
+
+
+def household_segments(spark, data_dir, params: RunParams = YEAR_2024):
+    """Rule segments of households, whose accounts share an email or a phone; writes each account's household."""
+    out = new_run_dir(spark, "household_segments")
+    st = P.materialize(spark, _stages(spark, data_dir, params), out)
+    households = H.household_accounts(st.profiles, st.receipts, out)
+    metrics = write_and_read(spark, H.household_metrics(st.receipts, st.profiles, households, st.params.as_of), f"{out}/household_metrics")
+    return H.household_segments(metrics, params.rules)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillsight.llm import near_dedup
 from tillsight.llm.near_dedup import BLOCK_DOCS, near_duplicates, spanning_links
 from tillsight.llm.shingles import shingle_sets, superminhash
 
@@ -69,6 +70,22 @@ def test_group_larger_than_a_block(spark):
     assert [tuple(r) for r in out.groupBy("component_id").count().collect()] == [(0, n)]
 
 
+def test_large_cells_with_and_without_links_to_their_first_document(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 4)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(100)]
+    rows, text = [], list(base)
+    for i in range(60):  # copies of one text, a text that drifts away from it, and copies too different to be linked
+        if i % 3 == 1:
+            text[i] = f"drift{i}"
+        far = {k * 12: f"far{i}" for k in range(8)} if i % 3 == 2 else {rng.randrange(100): f"own{i}"}
+        changed = text if i % 3 == 1 else [far.get(k, word) for k, word in enumerate(base)]
+        rows.append((rng.randrange(10 ** 9), " ".join(changed)))
+    found = expected(rows)
+    assert 1 < len({component for _, component, _ in found.values()}) < 40
+    assert result(spark, rows) == found
+
+
 def test_blocks_compare_only_across():
     sets = [np.arange(20, dtype=np.uint64), np.arange(21, dtype=np.uint64), np.arange(500, 510, dtype=np.uint64)]
     assert spanning_links(np.array([3, 2, 9]), sets, np.array([0, 0, 0])) in ([(3, 2)], [(2, 3)])

@@ -9,8 +9,11 @@
 3. A second scan collects the shingle sets of the documents in cells.  Within a
    cell all pairs are compared exactly, by counting common shingles with a
    matrix product; only the links that join the cell's components leave the
-   task.  A large cell is cut into blocks and its pairs of blocks are spread
-   over tasks, so no task holds a whole group and no pair is skipped.
+   task.  A large cell is cut into blocks that are spread over tasks, so no task
+   holds a whole group.  Its members first meet the cell's smallest document.
+   Those similar to it are connected already and need no comparison with each
+   other, only with the rest.  So a large group of copies costs one comparison
+   each, and no link between components is lost.
 4. Union-find over the links names each component by its smallest document.
 
 With 32 bands of 4 values, two sets at the limit of 0.75 miss each other in
@@ -28,13 +31,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.components import connected_components
 from tillsight.llm.shingles import RANKS, shingle_sets, superminhash
 from tillsight.llm.words import mix, text_chunks
 from tillsight.llm.workspace import Workspace
+from tillsight.operators.components import connected_components
 from tillsight.operators.joins import bounded_broadcast
 
 BAND_VALUES = 4
@@ -97,7 +100,7 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray)
     """Links that connect all documents of one or two blocks which chains of similar pairs connect.
 
     With two blocks only pairs across them are compared; each block is compared
-    with itself elsewhere.
+    with itself elsewhere.  Each link leads to the first row of its component.
     """
     first = blocks == blocks[0]
     left, right = (np.flatnonzero(first), np.flatnonzero(~first)) if not first.all() else (np.arange(len(ids)),) * 2
@@ -141,6 +144,36 @@ def _link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield links()
 
 
+def _block(docs: Column) -> Column:
+    """A block for a document, of as many as ``docs`` documents need."""
+    return F.pmod(F.xxhash64("doc_id"), F.ceil(docs / BLOCK_DOCS))
+
+
+def _with_first_document(cells: DataFrame, large: DataFrame) -> DataFrame:
+    """The blocks of each large cell, each beside the cell's first document, which stands alone in block -1."""
+    members = cells.join(large, "cell").filter("doc_id != cell").select("cell", "doc_id", _block(F.col("docs")).alias("block"))
+    blocks = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("docs") / BLOCK_DOCS) - 1)
+    first = large.select("cell", F.col("cell").alias("doc_id"), F.lit(-1).cast("long").alias("block"), F.explode(blocks).alias("high_block"))
+    return members.withColumn("high_block", F.col("block")).unionByName(first).withColumn("low_block", F.lit(-1).cast("long"))
+
+
+def _with_unlinked_documents(cells: DataFrame, large: DataFrame, first_links: DataFrame) -> DataFrame:
+    """Pairs of blocks of each large cell in which a document without a link to the cell's first one takes part.
+
+    Linked documents fill the first blocks, the others those after them.
+    """
+    linked = first_links.select(F.col("b").alias("cell"), F.col("a").alias("doc_id"), F.lit(True).alias("linked"))
+    members = cells.join(large, "cell").join(linked, ["cell", "doc_id"], "left") \
+                   .withColumn("linked", F.coalesce("linked", F.col("doc_id") == F.col("cell")))
+    counts = members.groupBy("cell").agg(F.count_if("linked").alias("near"), F.count_if(~F.col("linked")).alias("far")).filter("far > 0")
+    near_blocks, far_blocks = (F.ceil(F.col(c) / BLOCK_DOCS) for c in ("near", "far"))
+    others = F.sequence(F.when(F.col("linked"), near_blocks).otherwise(F.lit(0).cast("long")), near_blocks + far_blocks - 1)
+    return members.join(counts, "cell") \
+                  .withColumn("block", F.when(F.col("linked"), _block(F.col("near"))).otherwise(near_blocks + _block(F.col("far")))) \
+                  .withColumn("other", F.explode(others)) \
+                  .select("cell", "doc_id", "block", F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``."""
     spark = docs.sparkSession
@@ -160,19 +193,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     members = cells.select("doc_id").distinct()
     sets = work.keep(texts.join(bounded_broadcast(members), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"), "sets")
-    large = work.keep(cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks")).filter("blocks > 1"), "large-cells")
-    parts = (cells.join(large, "cell", "left")
-                  .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-                  .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-                  .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-                  .select("cell", "doc_id", "block", F.least("block", "other").alias("low_block"),
-                          F.greatest("block", "other").alias("high_block")))
     part = ["cell", "low_block", "high_block"]
-    links = work.keep(parts.join(sets, "doc_id").repartition(*part).sortWithinPartitions(*part)
-                      .select(*part, "doc_id", "block", "shingles").mapInArrow(_link_cells, "a long, b long"), "links")
+
+    def link(parts: DataFrame) -> DataFrame:
+        return parts.join(sets, "doc_id").repartition(*part).sortWithinPartitions(*part, "block") \
+                    .select(*part, "doc_id", "block", "shingles").mapInArrow(_link_cells, "a long, b long")
+
+    sizes = work.keep(cells.groupBy("cell").agg(F.count("*").alias("docs")), "cell-sizes")
+    large = sizes.filter(F.col("docs") > BLOCK_DOCS)
+    small = cells.join(large, "cell", "left_anti").select(*[F.lit(0).cast("long").alias(c) for c in ("block", "low_block", "high_block")], "cell", "doc_id")
+    first_links = work.keep(link(_with_first_document(cells, large)), "first-links")
+    links = work.keep(link(small.unionByName(_with_unlinked_documents(cells, large, first_links))), "links").union(first_links)
     work.drop("sets")
 
-    components = connected_components(links, work)
+    components = connected_components(links, work.keep)
     named = work.keep(classes.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                       .select("set_low", "set_high", F.coalesce("component", "doc_id").alias("component_id")), "named-classes")
     joined = described.drop("bands").join(named, ["set_low", "set_high"], "left")

@@ -35,7 +35,10 @@ def test_related_licenses_are_told_apart(spark):
     cases += [("Licensed under a Creative Commons Attribution (CC BY) 4.0 International License. Commercial use is welcome.", "cc-by"),
               ("licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License", "cc-by-nc"),
               ("licensed under the GNU General Public License v3", "gpl-3"), ("licensed under the GNU General Public License (GPL) version 2", "gpl-2"),
-              ("licensed under the GNU Lesser General Public License version 3", ""),
+              ("This library is licensed under the GNU Lesser General Public License, version 3.", "lgpl-3"),
+              ("licensed under the GNU Library General Public License version 2", "lgpl-2"),
+              ("licensed under the GNU Affero General Public License v3", "agpl-3"),
+              ("licensed under the GNU Affero General Public License version 4", ""),
               ("under the terms of the GNU General Public License as published by the Free Software Foundation", "gpl"),
               ("under the terms of the GNU Library General Public License as published by the Free Software Foundation", "lgpl"),
               ("licensed under the Apache License version 1.1 you may not use this file except in compliance with the license", "")]

@@ -48,6 +48,9 @@ NOTICES = {
     "gpl-3": "licensed under the gnu general public license version 3",
     "agpl": "under the terms of the gnu affero general public license",
     "lgpl": "under the terms of the gnu lesser general public license as published by the free software foundation",
+    "agpl-3": "licensed under the gnu affero general public license version 3",
+    "lgpl-2": "licensed under the gnu lesser general public license version 2",
+    "lgpl-3": "licensed under the gnu lesser general public license version 3",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-nc": "licensed under a creative commons attribution noncommercial 4 0 international license",
     "cc-by-sa": "licensed under a creative commons attribution sharealike 4 0 international license",

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.llm.metric_tree import MTree, scaled_components, top_products
+from tillsight.llm import metric_tree
+from tillsight.llm.metric_tree import MTree, Regions, scaled_components, top_products
 
 
 def brute(ids, vectors, query_id, query, k):
@@ -54,3 +55,28 @@ def test_odd_vectors(spark):
     want = {(q, rank + 1, i, -s) for q in (0, 50, 100) for rank, (s, i) in enumerate(brute(ids, vectors, q, vectors[q], 5))}
     assert {tuple(r) for r in out} == want | {(400, 1, 450, 65536), (450, 1, 400, 65536)}
     assert top_products(table.select("vec_id", scaled_components(F.col("embedding")).alias("components")).limit(0), F.lit(True), 5).count() == 0
+
+
+def test_regions_trees_and_blocks_lose_nothing(spark, monkeypatch):
+    for name, size in (("TREE_VECTORS", 60), ("BLOCK_QUERIES", 7), ("MAX_REGIONS", 6)):
+        monkeypatch.setattr(metric_tree, name, size)
+    rng = np.random.default_rng(4)
+    vectors = np.rint(np.eye(5)[rng.integers(0, 5, 600)] * rng.choice([3, 90], (600, 1)) + rng.normal(size=(600, 5)) * 4).astype(np.int64)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    repeated = rows[:40] + [(1000, [1, 2]), (1001, [3, 4]), (1010, [5])]
+    table = spark.createDataFrame(rows + repeated, "vec_id long, components array<long>")
+    found = {tuple(r) for r in top_products(table, F.col("vec_id") % 10 == 0, 5).collect()}
+    want = {(q, rank + 1, i, -s) for q in range(0, 600, 10) for rank, (s, i) in enumerate(brute(range(600), vectors, q, vectors[q], 5))}
+    assert found == want | {(1000, 1, 1001, 11)}
+
+
+def test_regions_out_of_reach_are_skipped():
+    rng = np.random.default_rng(1)
+    group = rng.integers(0, 8, 4000)
+    vectors = np.rint((np.eye(8)[group] + rng.normal(size=(4000, 8)) * 0.01) * 256).astype(np.int64)
+    regions = Regions([vectors[group == g][0] for g in range(8)], float((vectors ** 2).sum(1).max()))
+    own, away = regions.nearest(vectors)
+    np.maximum.at(regions.radii, own, away)
+    fifth_best = np.sort(vectors @ vectors[0])[-6]
+    assert regions.within_reach(vectors[0], fifth_best).tolist() == [group[0]]
+    assert len(regions.within_reach(vectors[0], -np.inf)) == 8

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import branch_key
-from tillsight.operators.joins import bounded_broadcast
 
 # Parts that a customer's lines are spread over in a shuffled join.
 LINE_PARTS = 16
+# Customers whose ids may be broadcast to find their lines.
+BROADCAST_CUSTOMERS = 200_000
 
 
 def branch_lookup(branches: DataFrame) -> DataFrame:
@@ -44,17 +45,22 @@ def home_branch(counts: DataFrame) -> DataFrame:
                   .select("customer_id", F.col("b.branch").alias("branch"), F.col("b.lines").alias("lines")))
 
 
-def unresolved_branch_lines(clean: DataFrame, unresolved: DataFrame) -> DataFrame:
+def unresolved_branch_lines(clean: DataFrame, unresolved: DataFrame, max_broadcast: int = BROADCAST_CUSTOMERS) -> DataFrame:
     """Cleaned lines of the ``unresolved`` customers, whose registered branch has no name.
 
-    ``unresolved`` is read twice, so it should be a stored table.  The lines stay where they are while these customers are few enough to
-    broadcast.  Otherwise each customer's lines spread over ``LINE_PARTS`` parts
-    by receipt, so a house account does not meet in one task.
+    ``unresolved`` is read twice, so it should be a stored table.  The lines stay
+    where they are while at most ``max_broadcast`` customers are sought.
+    Otherwise each customer's lines spread over ``LINE_PARTS`` parts by receipt,
+    so a house account does not meet in one task.
     """
+    lines = clean.where(F.col("customer_id").isNotNull())
+    if unresolved.limit(max_broadcast + 1).count() <= max_broadcast:
+        return lines.join(F.broadcast(unresolved), "customer_id", "left_semi").select(clean.columns)
     parts = F.explode(F.sequence(F.lit(0), F.lit(LINE_PARTS - 1)))
-    spread = unresolved.select("customer_id", parts.alias("part"))
-    lines = clean.where(F.col("customer_id").isNotNull()).withColumn("part", F.pmod(F.hash("transaction_id"), F.lit(LINE_PARTS)))
-    return lines.join(bounded_broadcast(spread), ["customer_id", "part"], "left_semi").select(clean.columns)
+    # The files of these customers are small and hide how many rows the parts make, so the join is named.
+    spread = unresolved.select("customer_id", parts.alias("part")).hint("merge")
+    lines = lines.withColumn("part", F.pmod(F.hash("transaction_id"), F.lit(LINE_PARTS)))
+    return lines.join(spread, ["customer_id", "part"], "left_semi").select(clean.columns)
 
 
 def backfill_branch_name(attached: DataFrame, home: DataFrame, lookup: DataFrame | None) -> DataFrame:

@@ -112,3 +112,20 @@ def test_a_table_that_missed_batches_is_an_error(spark, source, scratch):
     write_parts(table, src, 1, 2)
     with pytest.raises(Exception, match="lacks batch 0"):
         run_stream(spark, src, out, [CustomerActivity(spark, f"{out}/activity")])
+
+
+@pytest.fixture(scope="module")
+def folder_tables(source, tmp_path_factory):
+    """The same tables, with the lines in a folder of several files."""
+    data_dir, table = source
+    path = tmp_path_factory.mktemp("tables")
+    os.makedirs(path / "trx_lines.parquet")
+    write_parts(table, path / "trx_lines.parquet", 0, PARTS)
+    for name in ("states", "loyalty", "first_names"):
+        pq.write_table(pq.read_table(os.path.join(data_dir, f"{name}.parquet")), path / f"{name}.parquet")
+    return str(path)
+
+
+@pytest.mark.parametrize("job", ["daily_branch_sales"])
+def test_lines_may_be_a_folder_of_files(spark, source, folder_tables, job):
+    assert_same(getattr(S, job)(spark, folder_tables), duck(source[0]), EXPECTED_SQL[job])

@@ -56,6 +56,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(files.exists(located))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, located = hadoop_path(spark, path)
+    return bool(files.exists(located) and files.getFileStatus(located).isDirectory())
+
+
 def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new table at ``path``, which appears only when it is complete.
 

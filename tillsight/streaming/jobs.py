@@ -3,8 +3,9 @@
 ``run_*`` functions take the folder the line files arrive in and an output
 folder that holds the stream's progress and tables; calling one again with the
 same output folder continues after the last committed batch.  The ``(spark,
-data_dir)`` jobs at the bottom run a stream over ``data_dir/trx_lines.parquet``
-into a fresh output folder and return the resulting table.
+data_dir)`` jobs at the bottom run a stream over ``data_dir/trx_lines.parquet``,
+one file or a folder of them, into a fresh output folder and return the
+resulting table.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from tillsight.operators.customers import customer_profiles
 from tillsight.operators.reports import segment_counts
 from tillsight.operators.scoring import rfm_scores, with_rule_segment
 from tillsight.session import new_run_dir, require_utc
-from tillsight.sources.sinks import write_and_read, write_table
-from tillsight.sources.tables import read_inputs
+from tillsight.sources.sinks import is_folder, write_and_read, write_table
+from tillsight.sources.tables import read_inputs, table_path
 from tillsight.streaming.incremental import CustomerActivity, DailyBranchSales
 from tillsight.streaming.line_store import STORE_SCHEMA, run_stream
 
@@ -103,22 +104,31 @@ def _dir(spark, job, output_dir):
     return output_dir or new_run_dir(spark, job)
 
 
+def _arriving(spark, data_dir: str) -> tuple[str, str]:
+    """The folder that holds the files of ``trx_lines``, and the names they have there."""
+    path = table_path(data_dir, "trx_lines")
+    return (path, "*") if is_folder(spark, path) else tuple(path.rsplit("/", 1))
+
+
 def stream_dedup_lines(spark, data_dir, output_dir: str | None = None):
     return run_stream_dedup(spark, data_dir, _dir(spark, "stream_dedup_lines", output_dir), "trx_lines.parquet")
 
 
 def daily_branch_sales(spark, data_dir, params: RunParams = YEAR_2024, output_dir: str | None = None):
-    return run_daily_branch_sales(spark, data_dir, _dir(spark, "daily_branch_sales", output_dir), params, "trx_lines.parquet")
+    source, names = _arriving(spark, data_dir)
+    return run_daily_branch_sales(spark, source, _dir(spark, "daily_branch_sales", output_dir), params, names)
 
 
 def customer_activity_span(spark, data_dir, params: RunParams = YEAR_2024, output_dir: str | None = None):
-    return run_customer_activity(spark, data_dir, _dir(spark, "customer_activity_span", output_dir), params, "trx_lines.parquet")
+    source, names = _arriving(spark, data_dir)
+    return run_customer_activity(spark, source, _dir(spark, "customer_activity_span", output_dir), params, names)
 
 
 def incremental_rfm_metrics(spark, data_dir, params: RunParams = YEAR_2024, output_dir: str | None = None):
     out = _dir(spark, "incremental_rfm_metrics", output_dir)
     profiles = _static_profiles(spark, data_dir, out, params.resolved())
-    return run_incremental_rfm(spark, data_dir, out, profiles, params, "trx_lines.parquet")
+    source, names = _arriving(spark, data_dir)
+    return run_incremental_rfm(spark, source, out, profiles, params, names)
 
 
 def streaming_segment_counts(spark, data_dir, params: RunParams = YEAR_2024, output_dir: str | None = None):

@@ -111,7 +111,8 @@ def _arriving(spark, data_dir: str) -> tuple[str, str]:
 
 
 def stream_dedup_lines(spark, data_dir, output_dir: str | None = None):
-    return run_stream_dedup(spark, data_dir, _dir(spark, "stream_dedup_lines", output_dir), "trx_lines.parquet")
+    source, names = _arriving(spark, data_dir)
+    return run_stream_dedup(spark, source, _dir(spark, "stream_dedup_lines", output_dir), names)
 
 
 def daily_branch_sales(spark, data_dir, params: RunParams = YEAR_2024, output_dir: str | None = None):

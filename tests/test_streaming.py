@@ -126,6 +126,6 @@ def folder_tables(source, tmp_path_factory):
     return str(path)
 
 
-@pytest.mark.parametrize("job", ["daily_branch_sales", "stream_dedup_lines"])
+@pytest.mark.parametrize("job", ["daily_branch_sales", "stream_dedup_lines", "streaming_segment_counts", "incremental_rfm_metrics"])
 def test_lines_may_be_a_folder_of_files(spark, source, folder_tables, job):
     assert_same(getattr(S, job)(spark, folder_tables), duck(source[0]), EXPECTED_SQL[job])

@@ -135,4 +135,5 @@ def incremental_rfm_metrics(spark, data_dir, params: RunParams = YEAR_2024, outp
 def streaming_segment_counts(spark, data_dir, params: RunParams = YEAR_2024, output_dir: str | None = None):
     out = _dir(spark, "streaming_segment_counts", output_dir)
     profiles = _static_profiles(spark, data_dir, out, params.resolved())
-    return run_streaming_segment_counts(spark, data_dir, out, profiles, params, "trx_lines.parquet")
+    source, names = _arriving(spark, data_dir)
+    return run_streaming_segment_counts(spark, source, out, profiles, params, names)

@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from tillsight.config import RunParams, ScoreRules
 from tillsight.functions.dates import age_years, parse_dob, parse_stamp, stamp_layout, whole_days, ts_literal
 from tillsight.functions.text import first_token, normalize_branch_text, title_case
+from tillsight.operators.dealing import deal
 from tillsight.operators.joins import bounded_broadcast
 
 MASTER_COLUMNS = ("customer_id", "name", "dob", "brand", "createdAt", "updatedAt", "email", "phone")
+# Parts that the rows of one id are spread over before one is chosen.
+ID_PARTS = 16
+
+
 def _epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", ts_literal(dt.datetime(1970, 1, 1)), ts)
 
@@ -69,14 +74,15 @@ def dedup_customer_master(states: DataFrame) -> DataFrame:
     cols = [c for c in MASTER_COLUMNS if c in states.columns] + \
            [c for c in states.columns if c not in MASTER_COLUMNS]
     updated = parse_stamp(_optional(states, "updatedAt"))
-    order_key = F.struct(
-        updated.isNull().alias("k0"),
-        (-_epoch_micros(updated)).alias("k1"),
-        *[F.col(c).alias(f"c{i}") for i, c in enumerate(cols) if c != "customer_id"])
-    row = F.struct(*[F.col(c) for c in cols if c != "customer_id"])
-    return (states.groupBy("customer_id")
-                  .agg(F.min_by(row, order_key).alias("r"))
-                  .select("customer_id", *[F.col(f"r.{c}").alias(c) for c in cols if c != "customer_id"]))
+    rest = [c for c in cols if c != "customer_id"]
+    # The order key holds every column, so the smallest key is the row itself.
+    row = F.struct(updated.isNull().alias("k0"), (-_epoch_micros(updated)).alias("k1"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)])
+    rows = states.count()
+    # Two steps: the rows of a heavily repeated id meet in one task only after each part has kept one.
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(ID_PARTS)).alias("part")
+    parts = deal(states.select("customer_id", part, row.alias("r")), rows, "customer_id", "part").groupBy("customer_id", "part").agg(F.min("r").alias("r"))
+    return (deal(parts, rows, "customer_id").groupBy("customer_id").agg(F.min("r").alias("r"))
+            .select("customer_id", *[F.col(f"r.c{i}").alias(c) for i, c in enumerate(rest)]))
 
 
 def title_case_names(states: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillsight.config import RunParams, ScoreRules, parse_bound
 from tillsight.functions.dates import ts_literal
 from tillsight.functions.money import line_value, money
+from tillsight.operators.dealing import deal
 from tillsight.sources.schemas import LINE_IDENTITY
 
 CLEAN_COLUMNS = ("customer_id", "date", "trx_type", "sale_value", "qty", "transaction_id", "branch", "line_value")
@@ -62,19 +63,20 @@ def with_line_values(lines: DataFrame, rules: ScoreRules = ScoreRules()) -> Data
         "line_value", line_value(F.col("sale_value"), F.col("qty"), F.col("trx_type"), rules.refund_type))
 
 
-def clean_trx_lines(lines: DataFrame, params: RunParams) -> DataFrame:
+def clean_trx_lines(lines: DataFrame, params: RunParams, rows: int | None = None) -> DataFrame:
     """Window, dedup on the seven till columns, type filter and signed value.
 
     The rows are hash-partitioned on (account, receipt) before the dedup.  That
     single exchange serves the dedup and the per-receipt summary after it, and
     spreads a house account holding a large share of all lines over as many
-    tasks as it has receipts.
+    tasks as it has receipts.  The number of tasks follows ``rows``, the size of
+    ``lines``, which is counted if not given; for parquet files that reads no data.
     """
     rules = params.rules
     kept = filter_transaction_types(filter_date_range(lines, params.start, params.end), rules)
-    distinct = (kept.select(*LINE_IDENTITY)
-                    .repartition("loyalty_account", "transaction_id")
-                    .dropDuplicates(list(LINE_IDENTITY)))
+    rows = lines.count() if rows is None else rows
+    distinct = (deal(kept.select(*LINE_IDENTITY), rows, "loyalty_account", "transaction_id")
+                .dropDuplicates(list(LINE_IDENTITY)))
     return (with_line_values(distinct, rules)
             .withColumnRenamed("loyalty_account", "customer_id")
             .select(*CLEAN_COLUMNS))
@@ -86,7 +88,7 @@ def clean_lines_with_arrival(lines: DataFrame, params: RunParams) -> DataFrame:
     A line that came in time and was sent again later keeps its first arrival.
     """
     kept = filter_transaction_types(filter_date_range(lines, params.start, params.end), params.rules)
-    arrived = dedup_trx_lines(kept.repartition("loyalty_account", "transaction_id"))
+    arrived = dedup_trx_lines(deal(kept, lines.count(), "loyalty_account", "transaction_id"))
     return with_line_values(arrived, params.rules).withColumnRenamed("loyalty_account", "customer_id").select(*CLEAN_COLUMNS, "loaded_at")
 
 

@@ -335,7 +335,7 @@ def input_audit(spark, data_dir, params: RunParams = YEAR_2024):
     window = window_condition(F.col("date"), params.start, params.end)
     read, retained = Observation(), Observation()
     lines = inputs.trx_lines.observe(read, F.count("*").alias("all"), F.count_if(F.lit(True) if window is None else window).alias("in_range"))
-    clean = L.clean_trx_lines(lines, params.resolved()).observe(retained, F.count("*").alias("lines"))
+    clean = L.clean_trx_lines(lines, params.resolved(), inputs.trx_lines.count()).observe(retained, F.count("*").alias("lines"))
     clean = write_and_read(spark, clean, f"{new_run_dir(spark, 'input_audit')}/clean_trx_lines")
     counts = {
         "states": inputs.states.count(),

@@ -2,8 +2,8 @@
 
 A customer profile comes from the latest master export row of an id or, for
 accounts known only to the loyalty programme, from their earliest enrolment.
-All per-id choices are aggregates (``min_by`` over an explicit order key), so
-they combine map-side and a heavily repeated id never lands whole in one task.
+All per-id choices are aggregates over an explicit order key, which combine
+before rows of one id meet, so a heavily repeated id never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tillsight.operators.dealing import deal
 from tillsight.operators.joins import bounded_broadcast
 
 MASTER_COLUMNS = ("customer_id", "name", "dob", "brand", "createdAt", "updatedAt", "email", "phone")
+
 # Parts that the rows of one id are spread over before one is chosen.
 ID_PARTS = 16
 
@@ -76,13 +77,15 @@ def dedup_customer_master(states: DataFrame) -> DataFrame:
     updated = parse_stamp(_optional(states, "updatedAt"))
     rest = [c for c in cols if c != "customer_id"]
     # The order key holds every column, so the smallest key is the row itself.
-    row = F.struct(updated.isNull().alias("k0"), (-_epoch_micros(updated)).alias("k1"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)])
-    rows = states.count()
-    # Two steps: the rows of a heavily repeated id meet in one task only after each part has kept one.
-    part = F.pmod(F.monotonically_increasing_id(), F.lit(ID_PARTS)).alias("part")
-    parts = deal(states.select("customer_id", part, row.alias("r")), rows, "customer_id", "part").groupBy("customer_id", "part").agg(F.min("r").alias("r"))
-    return (deal(parts, rows, "customer_id").groupBy("customer_id").agg(F.min("r").alias("r"))
-            .select("customer_id", *[F.col(f"r.c{i}").alias(c) for i, c in enumerate(rest)]))
+    row = F.struct(updated.isNull().alias("k0"), (-_epoch_micros(updated)).alias("k1"),
+                   *[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)])
+    size = states.count()
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(ID_PARTS))
+    rows = states.select("customer_id", part.alias("part"), row.alias("r"))
+    # The rows of a heavily repeated id meet in one task only after each part has kept one.
+    for keys in (["customer_id", "part"], ["customer_id"]):
+        rows = deal(rows, size, *keys).groupBy(*keys).agg(F.min("r").alias("r"))
+    return rows.select("customer_id", *[F.col(f"r.c{i}").alias(c) for i, c in enumerate(rest)])
 
 
 def title_case_names(states: DataFrame) -> DataFrame:
@@ -164,7 +167,8 @@ def customer_profiles(states: DataFrame, loyalty: DataFrame | None, first_names:
     """
     rules = params.rules
     as_of = params.as_of
-    latest = dedup_customer_master(exclude_test_users(states, rules))
+    kept = exclude_test_users(states, rules)
+    latest = dedup_customer_master(kept)
     master = latest.select(
         "customer_id",
         F.lit("master").alias("source"),
@@ -178,7 +182,7 @@ def customer_profiles(states: DataFrame, loyalty: DataFrame | None, first_names:
     master = with_predicted_gender(master, "__raw_name", first_names, rules).drop("__raw_name")
     profiles = master
     if loyalty is not None:
-        enrolled_only = _loyalty_created(loyalty).join(latest.select("customer_id"), "customer_id", "left_anti")
+        enrolled_only = _loyalty_created(loyalty).join(kept.select("customer_id").distinct(), "customer_id", "left_anti")
         profiles = master.unionByName(enrolled_only.withColumn("source", F.lit("loyalty")),
                                       allowMissingColumns=True)
     return profiles.select(

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 250_000
 
 
-def deal(df: DataFrame, rows: int, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     """Hash-partition ``df`` by ``keys``, for a table of ``rows`` rows.
 
-    Tables with less than ``rows_per_task`` rows for each core are left to adaptive execution.
+    Tables with less than ``ROWS_PER_TASK`` rows for each core are left to adaptive execution.
     """
-    tasks = -(-rows // rows_per_task)
+    tasks = -(-rows // ROWS_PER_TASK)
     return df.repartition(tasks, *keys) if tasks > df.sparkSession.sparkContext.defaultParallelism else df.repartition(*keys)

@@ -4,8 +4,9 @@ import datetime as dt
 
 import pytest
 
+from tillsight.config import YEAR_2024
 from tillsight.operators import dealing
-from tillsight.operators.customers import dedup_customer_master
+from tillsight.operators.customers import customer_profiles, dedup_customer_master
 
 
 @pytest.fixture(autouse=True)
@@ -29,3 +30,11 @@ def test_latest_master_rows(spark):
     latest = dedup_customer_master(masters(spark))
     assert tasks_follow_rows(latest, 400, "customer_id")
     assert dict(latest.select("customer_id", "name").collect()) == {0: "Name398"} | {i: f"Name{i}" for i in range(1, 400, 2)}
+
+
+def test_profiles_of_enrolled_customers(spark):
+    loyalty = spark.createDataFrame([(i, "2021-05-01 00:00:00") for i in (0, 1, 2, 2, 500)], "account_no long, createdAt string")
+    profiles = customer_profiles(masters(spark), loyalty, None, YEAR_2024.resolved())
+    assert tasks_follow_rows(profiles, 400, "customer_id")
+    assert sorted(r.customer_id for r in profiles.where("source = 'loyalty'").collect()) == [2, 500]
+    assert profiles.where("source = 'master'").count() == 201

@@ -4,9 +4,12 @@ import datetime as dt
 
 import pytest
 
-from tillsight.config import YEAR_2024
+from tillsight.config import YEAR_2024, RunParams
 from tillsight.operators import dealing
 from tillsight.operators.customers import customer_profiles, dedup_customer_master
+from tillsight.operators.lines import clean_trx_lines
+from tillsight.operators.visits import cohort_retention
+from tillsight.sources.schemas import TRX_LINES
 
 
 @pytest.fixture(autouse=True)
@@ -38,3 +41,14 @@ def test_profiles_of_enrolled_customers(spark):
     assert tasks_follow_rows(profiles, 400, "customer_id")
     assert sorted(r.customer_id for r in profiles.where("source = 'loyalty'").collect()) == [2, 500]
     assert profiles.where("source = 'master'").count() == 201
+
+
+def till_lines(spark, rows=400):
+    """Forty customers who buy once in each month from January to October 2024."""
+    return spark.createDataFrame([(i % 40, dt.datetime(2024, 1 + i // 40, 5), "Sale", 2.0, 1, i, 7, dt.datetime(2025, 1, 1)) for i in range(rows)], TRX_LINES)
+
+
+def test_cohorts(spark):
+    cohorts = cohort_retention(clean_trx_lines(till_lines(spark), RunParams()))
+    assert tasks_follow_rows(cohorts, 400, "transaction_id")
+    assert sorted((r.months_since, r.customers, r.net_sales) for r in cohorts.collect()) == [(m, 40, 80.0) for m in range(10)]

@@ -9,7 +9,9 @@ from tillsight.operators import dealing
 from tillsight.operators.customers import customer_profiles, dedup_customer_master
 from tillsight.operators.lines import clean_trx_lines
 from tillsight.operators.visits import cohort_retention
+from tillsight.plans.snapshots import month_end_runs, monthly_segment_sizes
 from tillsight.sources.schemas import TRX_LINES
+from tillsight.sources.tables import Inputs
 
 
 @pytest.fixture(autouse=True)
@@ -52,3 +54,14 @@ def test_cohorts(spark):
     cohorts = cohort_retention(clean_trx_lines(till_lines(spark), RunParams()))
     assert tasks_follow_rows(cohorts, 400, "transaction_id")
     assert sorted((r.months_since, r.customers, r.net_sales) for r in cohorts.collect()) == [(m, 40, 80.0) for m in range(10)]
+
+
+def run_inputs(spark):
+    profiles = spark.createDataFrame([(i, dt.datetime(2020, 1, 1)) for i in range(40)], "customer_id long, created_at timestamp_ntz")
+    return Inputs(states=None, trx_lines=till_lines(spark)), profiles, month_end_runs(2024, YEAR_2024)
+
+
+def test_monthly_sizes(spark):
+    sizes = monthly_segment_sizes(spark, *run_inputs(spark))
+    assert tasks_follow_rows(sizes, 400, "transaction_id")
+    assert sorted((r.month.month, r.customers) for r in sizes.collect()) == [(m, 40) for m in range(1, 13)]

@@ -9,7 +9,8 @@ from tillsight.operators import dealing
 from tillsight.operators.customers import customer_profiles, dedup_customer_master
 from tillsight.operators.lines import clean_trx_lines
 from tillsight.operators.visits import cohort_retention
-from tillsight.plans.snapshots import month_end_runs, monthly_segment_sizes
+from tillsight.plans.jobs import segment_history
+from tillsight.plans.snapshots import month_end_runs, monthly_segment_sizes, segments_for_runs
 from tillsight.sources.schemas import TRX_LINES
 from tillsight.sources.tables import Inputs
 
@@ -65,3 +66,12 @@ def test_monthly_sizes(spark):
     sizes = monthly_segment_sizes(spark, *run_inputs(spark))
     assert tasks_follow_rows(sizes, 400, "transaction_id")
     assert sorted((r.month.month, r.customers) for r in sizes.collect()) == [(m, 40) for m in range(1, 13)]
+
+
+def test_history(spark, scratch):
+    masters(spark).write.parquet(f"{scratch}/states.parquet")
+    till_lines(spark).write.parquet(f"{scratch}/trx_lines.parquet")
+    inputs, profiles, runs = run_inputs(spark)
+    assert tasks_follow_rows(segments_for_runs(spark, inputs, profiles, runs), 400, "transaction_id")
+    history = segment_history(spark, scratch)
+    assert history.groupBy("customer_id").agg({"runs": "sum"}).where("`sum(runs)` = 12").count() == 40

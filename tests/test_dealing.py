@@ -10,7 +10,7 @@ from tillsight.operators.customers import customer_profiles, dedup_customer_mast
 from tillsight.operators.lines import clean_trx_lines
 from tillsight.operators.visits import cohort_retention
 from tillsight.plans.jobs import segment_history
-from tillsight.plans.snapshots import month_end_runs, monthly_segment_sizes, segments_for_runs
+from tillsight.plans.snapshots import month_end_runs, monthly_segment_sizes, segment_outcomes, segments_for_runs
 from tillsight.sources.schemas import TRX_LINES
 from tillsight.sources.tables import Inputs
 
@@ -75,3 +75,10 @@ def test_history(spark, scratch):
     assert tasks_follow_rows(segments_for_runs(spark, inputs, profiles, runs), 400, "transaction_id")
     history = segment_history(spark, scratch)
     assert history.groupBy("customer_id").agg({"runs": "sum"}).where("`sum(runs)` = 12").count() == 40
+
+
+def test_outcomes(spark):
+    inputs, profiles, runs = run_inputs(spark)
+    outcomes = segment_outcomes(spark, inputs, profiles, dict(list(runs.items())[:9]), 90)
+    assert tasks_follow_rows(outcomes, 400, "transaction_id")
+    assert sorted((r.month.month, r.customers, r.buyers) for r in outcomes.collect()) == [(m, 40, 40) for m in range(1, 10)]

@@ -10,7 +10,9 @@ The forward state of a prefix is the last piece of its best path.  Where pieces
 were made by merging pairs, the path is best if its neighbours would not have
 merged otherwise, and exactly one piece can follow each earlier state.  So a
 state needs the pieces that end there and a cached test of two neighbours, and
-the result equals the vocabulary's own encoder.
+the result equals the vocabulary's own encoder.  The pieces that end somewhere
+depend only on the longest beginning of a piece that ends there, which follows
+from the one before in a single step.
 
 Characters outside the vocabulary become their UTF-8 bytes.  The mark itself,
 where a text holds it as a character, does so too, so decoding restores every
@@ -23,6 +25,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,19 @@ MODEL_FILE = "piece_bpe_32k.model"
 CACHED_WORDS = 150_000
 # Bytes of text that a task encodes at once.
 CHUNK_BYTES = 500_000
+# Steps between places after which a task forgets them.
+KEPT_STEPS = 1_000_000
+
+
+class Place(NamedTuple):
+    """A beginning of a piece, the places after one more character, and the pieces that end it, longest first.
+
+    Each of these pieces comes with its length, its id and what is known of its neighbours.
+    """
+
+    text: str
+    following: dict[str, Place]
+    ending: list[tuple[int, int, dict[int, bool]]]
 
 
 class PieceCodec:
@@ -59,9 +75,13 @@ class PieceCodec:
     def _prepare(self) -> None:
         apart = self.controls | set(self.byte_ids)
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in apart}
-        # Every ending of a piece: the piece that it is itself, or -1.
-        self.endings = {p[i:]: -1 for p in self.ids for i in range(1, len(p))} | self.ids
-        self.together: dict[tuple[int, int], bool] = {}
+        self.beginnings = {p[:i] for p in self.ids for i in range(len(p) + 1)} | {""}
+        self.places: dict[str, Place] = {}
+        self.steps = 0
+        # For each piece, the pieces after which it was tried, and whether it stayed whole.
+        self.together: dict[int, dict[int, bool]] = {i: {} for i in self.ids.values()}
+        self.tried = 0
+        self.lengths = [len(p) for p in self.pieces]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.bytes = [b"" if i in self.controls else p.replace(MARK, " ").encode() for i, p in enumerate(self.pieces)]
@@ -88,14 +108,36 @@ class PieceCodec:
     def _fits(self, before: int, piece: int) -> bool:
         """Whether ``piece`` stays whole after ``before``, or at a start if that is -1."""
         parts = [self.pieces[piece]] if before < 0 else [self.pieces[before], self.pieces[piece]]
-        if len(self.together) > 2_000_000:
-            self.together.clear()
-        return self.together.setdefault((before, piece), self.merged("".join(parts)) == parts)
+        if self.tried > 2_000_000:
+            self.tried = 0
+            for known in self.together.values():
+                known.clear()
+        self.tried += 1
+        return self.together[piece].setdefault(before, self.merged("".join(parts)) == parts)
+
+    def _place(self, text: str) -> Place:
+        """What the search needs to know of ``text``: its longest ending that begins a piece."""
+        while text not in self.beginnings:
+            text = text[1:]
+        if text not in self.places:
+            ends = range(len(text)) if text[-1:] in self.ids else ()
+            found = [(len(text) - i, self.ids[text[i:]]) for i in ends if text[i:] in self.ids]
+            self.places[text] = Place(text, {}, [(length, piece, self.together[piece]) for length, piece in found])
+        return self.places[text]
+
+    def _step(self, place: Place, char: str) -> Place:
+        """The place after one more character, kept for the next time."""
+        if self.steps > KEPT_STEPS:
+            self.steps = 0
+            for known in self.places.values():
+                known.following.clear()
+        self.steps += 1
+        return place.following.setdefault(char, self._place(place.text + char))
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Piece ids, as int32 bytes, of distinct words given without their first mark."""
-        ids, fits, together, endings = self.ids, self._fits, self.together, self.endings.get
-        last, shared_word = [-1], ""
+        fits, step, lengths = self._fits, self._step, self.lengths
+        last, places, shared_word = [-1], [self._place("")], ""
         for word in sorted(words):
             shared = 0
             for a, b in zip(word, shared_word):
@@ -104,30 +146,33 @@ class PieceCodec:
                 shared += 1
             marked = MARK + word.replace(MARK, "\0").replace(" ", MARK)
             # States up to the shared prefix stay; state i belongs to the first i characters, mark included.
-            del last[shared + 2 if len(last) > 1 else 1:]
-            for end in range(len(last), len(marked) + 1):
+            del last[shared + 2 if len(last) > 1 else 1:], places[shared + 2 if len(places) > 1 else 1:]
+            place = places[-1]
+            following = place.following
+            for end, char in enumerate(marked[len(last) - 1:], len(last)):
+                place = following.get(char) or step(place, char)
+                _, following, ending = place
                 state = -1
-                if marked[end - 1] in ids:
-                    ending, start = [], end - 1
-                    while start >= 0 and (piece := endings(marked[start:end])) is not None:
-                        if piece >= 0:
-                            ending.append((last[start], piece))
-                        start -= 1
-                    for pair in reversed(ending):
-                        if together[pair] if pair in together else fits(*pair):
-                            state = pair[1]
-                            break
+                for length, piece, known in ending:
+                    before = last[end - length]
+                    fit = known.get(before)
+                    if fit or fit is None and fits(before, piece):
+                        state = piece
+                        break
                 last.append(state)
+                places.append(place)
             shared_word = word
             found, end = [], len(marked)
             while end:
-                if last[end] < 0:
+                piece = last[end]
+                if piece < 0:
                     found.extend(self.byte_ids[b] for b in reversed(word[end - 2].encode()))
                     end -= 1
                 else:
-                    found.append(last[end])
-                    end -= len(self.pieces[last[end]])
-            yield word, array("i", found[::-1]).tobytes()
+                    found.append(piece)
+                    end -= lengths[piece]
+            found.reverse()
+            yield word, array("i", found).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Piece ids of each text, as int32 bytes."""

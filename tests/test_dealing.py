@@ -65,6 +65,7 @@ def run_inputs(spark):
 def test_monthly_sizes(spark):
     sizes = monthly_segment_sizes(spark, *run_inputs(spark))
     assert tasks_follow_rows(sizes, 400, "transaction_id")
+    assert tasks_follow_rows(sizes, 400, "part")
     assert sorted((r.month.month, r.customers) for r in sizes.collect()) == [(m, 40) for m in range(1, 13)]
 
 

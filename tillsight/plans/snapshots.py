@@ -10,18 +10,24 @@ line shuffle for any number of runs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import RunParams
 from tillsight.functions.dates import ts_literal, whole_days
 from tillsight.functions.money import money, sum_decimals
+from tillsight.operators.dealing import deal
 from tillsight.operators.lines import clean_trx_lines, window_condition
 from tillsight.operators.scoring import with_rule_segment, with_scores
 from tillsight.sources.tables import Inputs
 
 
+# Parts that the receipts of one customer are spread over before they add up.
+RECEIPT_PARTS = 256
+
+
 def dated_receipts(clean: DataFrame) -> DataFrame:
     """Per (customer, receipt, line time): line count and exact value; anonymous lines dropped.
 
@@ -48,26 +54,41 @@ def runs_frame(spark: SparkSession, runs: dict[str, RunParams]) -> DataFrame:
     return spark.createDataFrame(rows, "run string, as_of timestamp_ntz")
 
 
+def per_run_and_customer(receipts: DataFrame, rows: int, runs: list[Column], **totals: Callable[[str], Column]) -> DataFrame:
+    """Copy each row for its ``runs``, keys or NULL, and combine the copies per run and customer.
+
+    ``totals`` names the columns to combine and how.  ``frequency`` counts the
+    distinct receipts.  Copies are made in tasks that follow ``rows``, the number
+    of till lines, and those of a house account meet only after each part of its
+    receipts has been combined.
+    """
+    combined = lambda: [how(name).alias(name) for name, how in totals.items()]
+    part = F.pmod(F.hash("transaction_id"), F.lit(RECEIPT_PARTS))
+    dealt = deal(receipts.withColumn("part", part), rows, "customer_id", "part")
+    copies = dealt.withColumn("run", F.explode(F.filter(F.array(*runs), lambda x: x.isNotNull())))
+    parts = (copies.groupBy("run", "customer_id", "part", "transaction_id").agg(*combined())
+                   .groupBy("run", "customer_id", "part").agg(F.count("transaction_id").alias("frequency"), *combined()))
+    return deal(parts, rows, "customer_id").groupBy("run", "customer_id").agg(F.sum("frequency").alias("frequency"), *combined())
+
+
 def segments_for_runs(spark: SparkSession, inputs: Inputs, profiles: DataFrame,
                       runs: dict[str, RunParams]) -> DataFrame:
     """Scores and rule segment of every customer in every run, keyed by ``run``."""
     rules = next(iter(runs.values())).rules
-    clean = clean_trx_lines(inputs.trx_lines, covering_params(runs))
-    dated = dated_receipts(clean)
+    rows = inputs.trx_lines.count()
+    dated = dated_receipts(clean_trx_lines(inputs.trx_lines, covering_params(runs), rows))
     tags = [F.when(window_condition(F.col("date"), p.start, p.end) if (p.start or p.end) else F.lit(True),
                    F.lit(key)) for key, p in runs.items()]
-    tagged = dated.withColumn("run", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())))
+    # Dealt like the metrics, so the join moves neither again.
+    created = deal(profiles.select("customer_id", "created_at"), rows, "customer_id")
     # The run table has one row per run, so it is broadcast by construction.
     run_table = F.broadcast(runs_frame(spark, runs))
-    metrics = (tagged.groupBy("run", "customer_id")
-                     .agg(F.max("date").alias("last_date"),
-                          F.count_distinct("transaction_id").alias("frequency"),
-                          sum_decimals(F.col("value")).alias("monetary"))
+    metrics = (per_run_and_customer(dated, rows, tags, date=F.max, value=F.sum)
                      .join(run_table, "run")
-                     .join(profiles.select("customer_id", "created_at"), "customer_id", "left")
+                     .join(created, "customer_id", "left")
                      .select("run", "customer_id",
-                             whole_days(F.col("last_date"), F.col("as_of")).alias("recency"),
-                             "frequency", "monetary",
+                             whole_days(F.col("date"), F.col("as_of")).alias("recency"),
+                             "frequency", F.coalesce(F.col("value").cast("double"), F.lit(0.0)).alias("monetary"),
                              whole_days(F.col("created_at"), F.col("as_of")).cast("double").alias("loyalty_days")))
     medians = metrics.groupBy("run").agg(F.median("loyalty_days").alias("median_tenure"))
     filled = (metrics.join(F.broadcast(medians), "run")

@@ -73,7 +73,9 @@ def test_history(spark, scratch):
     masters(spark).write.parquet(f"{scratch}/states.parquet")
     till_lines(spark).write.parquet(f"{scratch}/trx_lines.parquet")
     inputs, profiles, runs = run_inputs(spark)
-    assert tasks_follow_rows(segments_for_runs(spark, inputs, profiles, runs), 400, "transaction_id")
+    segments = segments_for_runs(spark, inputs, profiles, runs)
+    assert tasks_follow_rows(segments, 400, "transaction_id")
+    assert tasks_follow_rows(segments, 400, "hashpartitioning(customer_id")
     history = segment_history(spark, scratch)
     assert history.groupBy("customer_id").agg({"runs": "sum"}).where("`sum(runs)` = 12").count() == 40
 

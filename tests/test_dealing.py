@@ -84,4 +84,5 @@ def test_outcomes(spark):
     inputs, profiles, runs = run_inputs(spark)
     outcomes = segment_outcomes(spark, inputs, profiles, dict(list(runs.items())[:9]), 90)
     assert tasks_follow_rows(outcomes, 400, "transaction_id")
+    assert tasks_follow_rows(outcomes, 400, "hashpartitioning(run")
     assert sorted((r.month.month, r.customers, r.buyers) for r in outcomes.collect()) == [(m, 40, 40) for m in range(1, 10)]

@@ -149,14 +149,15 @@ def segment_outcomes(spark: SparkSession, inputs: Inputs, profiles: DataFrame, r
     segs = segments_for_runs(spark, inputs, profiles, runs).select("run", "customer_id", "segment")
     until = {key: p.as_of + dt.timedelta(days=days) for key, p in runs.items()}
     rules = next(iter(runs.values())).rules
-    later = clean_trx_lines(inputs.trx_lines, RunParams(start=min(p.as_of for p in runs.values()), end=max(until.values()), rules=rules))
+    rows = inputs.trx_lines.count()
+    later = clean_trx_lines(inputs.trx_lines, RunParams(start=min(p.as_of for p in runs.values()), end=max(until.values()), rules=rules), rows)
     after = [F.when((F.col("date") >= ts_literal(p.as_of)) & (F.col("date") < ts_literal(until[key])), F.lit(key)) for key, p in runs.items()]
-    # Lines add up per customer and time first, so only these sums are copied for each run.
-    sums = (later.where("customer_id is not null").groupBy("customer_id", "date")
+    # Lines add up per receipt and time first, so only these sums are copied for each run.
+    sums = (later.where("customer_id is not null").groupBy("customer_id", "transaction_id", "date")
                  .agg(F.bool_or(F.col("trx_type") == rules.sale_type).alias("bought"), F.sum(money(F.col("line_value"))).alias("value")))
-    bought = (sums.withColumn("run", F.explode(F.filter(F.array(*after), lambda x: x.isNotNull())))
-                  .groupBy("run", "customer_id").agg(F.bool_or("bought").alias("bought"), F.sum("value").alias("value")))
-    return (segs.join(bought, ["run", "customer_id"], "left")
+    bought = per_run_and_customer(sums, rows, after, bought=F.bool_or, value=F.sum).drop("frequency")
+    key = ["run", "customer_id"]
+    return (deal(segs, rows, *key).join(deal(bought, rows, *key), key, "left")
                 .groupBy(F.col("run").cast("date").alias("month"), "segment")
                 .agg(F.count(F.lit(1)).alias("customers"), F.count_if("bought").alias("buyers"), sum_decimals(F.col("value")).alias("net_sales"))
                 .select("month", "segment", "customers", "buyers", (F.col("buyers") / F.col("customers")).alias("buyer_share"), "net_sales"))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillsight.config import YEAR_2024, RunParams
 from tillsight.operators import dealing
@@ -13,6 +14,7 @@ from tillsight.plans.jobs import segment_history
 from tillsight.plans.snapshots import month_end_runs, monthly_segment_sizes, segment_outcomes, segments_for_runs
 from tillsight.sources.schemas import TRX_LINES
 from tillsight.sources.tables import Inputs
+from tillsight.streaming.line_store import LineStore
 
 
 @pytest.fixture(autouse=True)
@@ -86,3 +88,9 @@ def test_outcomes(spark):
     assert tasks_follow_rows(outcomes, 400, "transaction_id")
     assert tasks_follow_rows(outcomes, 400, "hashpartitioning(run")
     assert sorted((r.month.month, r.customers, r.buyers) for r in outcomes.collect()) == [(m, 40, 40) for m in range(1, 10)]
+
+
+def test_stream_batches(spark, scratch):
+    new = LineStore(spark, f"{scratch}/lines").ingest(till_lines(spark).union(till_lines(spark)), 0)
+    sizes = new.groupBy(F.input_file_name()).count().agg(F.sum("count").alias("lines"), F.max("count").alias("largest")).first()
+    assert sizes.lines == 400 and sizes.largest < 20

@@ -116,11 +116,11 @@ class CustomerActivity:
         zero = F.lit(0).cast("decimal(28,6)")
         parts = [
             self._activity(versions).select("bucket", "customer_id", "first_date", "last_date", "receipts", "value"),
-            lines.groupBy("bucket", "customer_id").agg(F.min("date"), F.max("date"), F.lit(0), F.coalesce(F.sum(money(F.col("line_value"))), zero)),
-            fresh.groupBy("bucket", "customer_id").agg(F.lit(None), F.lit(None), F.count(F.lit(1)), zero)]
+            lines.select("bucket", "customer_id", "date", "date", F.lit(0), money(F.col("line_value"))),
+            fresh.select("bucket", "customer_id", F.lit(None), F.lit(None), F.lit(1), zero)]
         merged = reduce(DataFrame.union, parts).groupBy("bucket", "customer_id").agg(
             F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
-            F.sum("receipts").cast("bigint").alias("receipts"), F.sum("value").cast("decimal(28,6)").alias("value"))
+            F.sum("receipts").cast("bigint").alias("receipts"), F.coalesce(F.sum("value"), zero).cast("decimal(28,6)").alias("value"))
         replace_partitions(merged.withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", F.col("bucket")), f"{self.path}/activity", ["bucket", "batch"])
 
     def read(self, batch_id: int | None = None) -> DataFrame:

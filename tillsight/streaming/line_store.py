@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillsight.operators.dealing import deal_in_order
 from tillsight.sources.schemas import LINE_IDENTITY, TRX_LINES
 from tillsight.sources.sinks import path_exists, replace_partitions
 
@@ -75,10 +76,12 @@ class LineStore:
 
     def ingest(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the lines of ``batch`` not seen before; return them (read back from the store)."""
-        firsts = (batch.groupBy(*LINE_IDENTITY).agg(F.min("loaded_at").alias("loaded_at"))
-                       .withColumn("month", F.trunc(F.to_date("date"), "month")))
+        lines = batch.withColumn("month", F.trunc(F.to_date("date"), "month"))
         # The months of one batch are bounded by the calendar span of its lines.
-        months = [r["month"] for r in firsts.select("month").distinct().collect()]
+        sizes = {r["month"]: r["count"] for r in lines.groupBy("month").count().collect()}
+        months = list(sizes)
+        dealt = deal_in_order(lines, sum(sizes.values()), "month", "loyalty_account", "transaction_id")
+        firsts = dealt.groupBy(*LINE_IDENTITY, "month").agg(F.min("loaded_at").alias("loaded_at"))
         prior = self.before(batch_id, months)
         if prior is not None:
             keys = [firsts[c].eqNullSafe(prior[c]) for c in LINE_IDENTITY]

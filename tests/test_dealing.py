@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillsight.config import YEAR_2024, RunParams
 from tillsight.operators import dealing
-from tillsight.operators.customers import customer_profiles, dedup_customer_master
+from tillsight.operators.customers import customer_directory, customer_profiles, dedup_customer_master
 from tillsight.operators.lines import clean_trx_lines
 from tillsight.operators.visits import cohort_retention
+from tillsight.plans.history import SegmentHistory
 from tillsight.plans.jobs import segment_history
 from tillsight.plans.snapshots import month_end_runs, monthly_segment_sizes, segment_outcomes, segments_for_runs
 from tillsight.sources.schemas import TRX_LINES
@@ -48,6 +49,15 @@ def test_profiles_of_enrolled_customers(spark):
     assert profiles.where("source = 'master'").count() == 201
 
 
+def test_enrolments(spark):
+    """Accounts 0 to 199 enrol twice; the master has 0 and the odd ones."""
+    loyalty = spark.createDataFrame([(i % 200, f"202{i // 200}-05-01 00:00:00") for i in range(400)], "account_no long, createdAt string")
+    for table in customer_profiles(masters(spark), loyalty, None, YEAR_2024.resolved()), customer_directory(masters(spark), loyalty):
+        assert tasks_follow_rows(table, 800, "hashpartitioning(customer_id")
+        enrolled = table.where("source = 'loyalty'").select("customer_id", F.year("created_at")).collect()
+        assert sorted(map(tuple, enrolled)) == [(i, 2020) for i in range(2, 200, 2)]
+
+
 def till_lines(spark, rows=400):
     """Forty customers who buy once in each month from January to October 2024."""
     return spark.createDataFrame([(i % 40, dt.datetime(2024, 1 + i // 40, 5), "Sale", 2.0, 1, i, 7, dt.datetime(2025, 1, 1)) for i in range(rows)], TRX_LINES)
@@ -82,6 +92,14 @@ def test_history(spark, scratch):
     assert history.groupBy("customer_id").agg({"runs": "sum"}).where("`sum(runs)` = 12").count() == 40
 
 
+def test_months_added_to_a_history(spark, scratch):
+    history = SegmentHistory(spark, f"{scratch}/history")
+    for month in 1, 2:
+        history.add_run(dt.date(2024, month, 1), spark.range(200).selectExpr("id as customer_id", "'Active' as segment"))
+    sizes = history.read().groupBy(F.input_file_name()).count().agg(F.sum("count").alias("customers"), F.max("count").alias("largest")).first()
+    assert sizes.customers == 200 and sizes.largest < 20
+
+
 def test_outcomes(spark):
     inputs, profiles, runs = run_inputs(spark)
     outcomes = segment_outcomes(spark, inputs, profiles, dict(list(runs.items())[:9]), 90)

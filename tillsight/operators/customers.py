@@ -66,6 +66,17 @@ def parse_customer_dates(states: DataFrame, loyalty: DataFrame | None) -> DataFr
     return master.unionByName(enrolled)
 
 
+def _smallest_per_id(rows: DataFrame, size: int, value: str) -> DataFrame:
+    """Each ``customer_id`` with its smallest ``value``, in tasks that follow ``size``, a number of rows.
+
+    The rows of a heavily repeated id meet in one task only after each part has kept one.
+    """
+    rows = rows.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(ID_PARTS)))
+    for keys in (["customer_id", "part"], ["customer_id"]):
+        rows = deal(rows, size, *keys).groupBy(*keys).agg(F.min(value).alias(value))
+    return rows
+
+
 def dedup_customer_master(states: DataFrame) -> DataFrame:
     """One row per customer id: the row with the latest parsed ``updatedAt``.
 
@@ -79,12 +90,7 @@ def dedup_customer_master(states: DataFrame) -> DataFrame:
     # The order key holds every column, so the smallest key is the row itself.
     row = F.struct(updated.isNull().alias("k0"), (-_epoch_micros(updated)).alias("k1"),
                    *[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)])
-    size = states.count()
-    part = F.pmod(F.monotonically_increasing_id(), F.lit(ID_PARTS))
-    rows = states.select("customer_id", part.alias("part"), row.alias("r"))
-    # The rows of a heavily repeated id meet in one task only after each part has kept one.
-    for keys in (["customer_id", "part"], ["customer_id"]):
-        rows = deal(rows, size, *keys).groupBy(*keys).agg(F.min("r").alias("r"))
+    rows = _smallest_per_id(states.select("customer_id", row.alias("r")), states.count(), "r")
     return rows.select("customer_id", *[F.col(f"r.c{i}").alias(c) for i, c in enumerate(rest)])
 
 
@@ -151,10 +157,10 @@ def customer_age(states: DataFrame, as_of: dt.datetime) -> DataFrame:
     return states.select("customer_id", "dob", age_years(parse_dob(F.col("dob")), as_of).alias("age"))
 
 
-def _loyalty_created(loyalty: DataFrame) -> DataFrame:
-    """Earliest parsed enrolment stamp per loyalty account."""
-    return (loyalty.groupBy(F.col("account_no").alias("customer_id"))
-                   .agg(F.min(parse_stamp(F.col("createdAt"))).alias("created_at")))
+def _loyalty_created(loyalty: DataFrame, size: int) -> DataFrame:
+    """Earliest parsed enrolment stamp per loyalty account, in tasks that follow ``size``."""
+    stamps = loyalty.select(F.col("account_no").alias("customer_id"), parse_stamp(F.col("createdAt")).alias("created_at"))
+    return _smallest_per_id(stamps, size, "created_at")
 
 
 def customer_profiles(states: DataFrame, loyalty: DataFrame | None, first_names: DataFrame | None,
@@ -182,7 +188,10 @@ def customer_profiles(states: DataFrame, loyalty: DataFrame | None, first_names:
     master = with_predicted_gender(master, "__raw_name", first_names, rules).drop("__raw_name")
     profiles = master
     if loyalty is not None:
-        enrolled_only = _loyalty_created(loyalty).join(kept.select("customer_id").distinct(), "customer_id", "left_anti")
+        # Both sides are dealt alike, so the join moves neither again.
+        size = states.count() + loyalty.count()
+        known = _smallest_per_id(kept.select("customer_id", F.lit(True).alias("known")), size, "known")
+        enrolled_only = _loyalty_created(loyalty, size).join(known, "customer_id", "left_anti")
         profiles = master.unionByName(enrolled_only.withColumn("source", F.lit("loyalty")),
                                       allowMissingColumns=True)
     return profiles.select(
@@ -198,8 +207,9 @@ def customer_directory(states: DataFrame, loyalty: DataFrame | None, rules: Scor
     if loyalty is None:
         return master.select("customer_id", "in_master", F.lit(False).alias("in_loyalty"),
                              F.lit("master").alias("source"), F.col("master_created").alias("created_at"))
-    enrolled = _loyalty_created(loyalty).withColumn("in_loyalty", F.lit(True))
-    both = master.join(enrolled, "customer_id", "full")
+    size = states.count() + loyalty.count()
+    enrolled = _loyalty_created(loyalty, size).withColumn("in_loyalty", F.lit(True))
+    both = deal(master, size, "customer_id").join(enrolled, "customer_id", "full")
     in_master = F.coalesce(F.col("in_master"), F.lit(False))
     return both.select(
         "customer_id", in_master.alias("in_master"),

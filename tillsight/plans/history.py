@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.dealing import deal
 from tillsight.sources.sinks import write_table, written_keys
 
 COLUMNS = ("customer_id", "segment", "valid_from", "valid_to", "runs")
@@ -58,7 +59,10 @@ class SegmentHistory:
                                F.lit(None).cast("date").alias("valid_to"), F.lit(1).alias("runs"))
         else:
             before = self._intervals(earlier[-1:], closed=False)
-            both = before.join(now, "customer_id", "full")
+            rows = before.unionByName(now, allowMissingColumns=True)
+            # At most one row of either side per customer, so the maxima put the two side by side.
+            both = (deal(rows, rows.count(), "customer_id").groupBy("customer_id")
+                    .agg(*[F.max(name).alias(name) for name in ("segment", "valid_from", "runs", "current")]))
             had, has = F.col("segment").isNotNull(), F.col("current").isNotNull()
             same = had & has & (F.col("segment") == F.col("current"))
             interval = lambda segment, start, end, runs: F.struct(
@@ -67,8 +71,8 @@ class SegmentHistory:
             kept = F.when(same, interval(F.col("segment"), F.col("valid_from"), none, F.col("runs") + 1)) \
                     .when(had, interval(F.col("segment"), F.col("valid_from"), date, F.col("runs")))
             begun = F.when(has & ~same, interval(F.col("current"), date, none, F.lit(1)))
-            rows = F.filter(F.array(kept, begun), lambda x: x.isNotNull())
-            grown = both.select("customer_id", F.explode(rows).alias("interval")).select("customer_id", "interval.*")
+            changes = F.filter(F.array(kept, begun), lambda x: x.isNotNull())
+            grown = both.select("customer_id", F.explode(changes).alias("interval")).select("customer_id", "interval.*")
         write_table(grown.withColumn("closed", F.col("valid_to").isNotNull()), self._folder(day), ["closed"])
 
     def read(self) -> DataFrame:
